@@ -1,0 +1,27 @@
+"""Joins to small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every task. Airport
+# and station lists sit far below it; beyond it the join shuffles, and
+# adaptive execution may still pick a broadcast from measured sizes.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+
+    Only ``limit + 1`` rows are ever counted, so the check stays cheap even
+    when the table turns out to be large.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
+
+
+def left_join_small(big: DataFrame, small: DataFrame, on: list[str] | Column,
+                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join that never changes the left row count when ``small`` is unique on ``on``."""
+    return big.join(small_side(small, limit), on=on, how="left")
