@@ -96,35 +96,56 @@ def approx_numeric_quantiles(df: DataFrame, columns=SUMMARY_COLUMNS,
     return _rows_from_structs(one, structs)
 
 
+def pair_moments(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str, str], dict]:
+    """Row count, sample covariance and variances of each column pair over rows where both are present.
+
+    Rows are unfolded into one (pair, x, y) record per pair and aggregated by
+    pair. The map-side partial aggregate keeps one small buffer per pair and
+    task, so the shuffle is tiny and the generated code stays small however
+    many pairs there are.
+    """
+    if not pairs:
+        return {}
+    recs = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"),
+                              F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(pairs)])
+    long = (df.select(F.inline(recs))
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    rows = (long.groupBy("pair")
+            .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
+                 F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+            .collect())
+    out = {p: {"n": 0, "cov": None, "vx": None, "vy": None} for p in pairs}
+    for r in rows:
+        out[pairs[r["pair"]]] = {"n": r["n"], "cov": r["cov"], "vx": r["vx"], "vy": r["vy"]}
+    return out
+
+
+def pearson(m: dict) -> float | None:
+    """Pearson r from pair moments; None below two rows or with zero variance."""
+    if m["n"] < 2 or not m["vx"] or not m["vy"] or m["vx"] <= 0 or m["vy"] <= 0 or m["cov"] is None:
+        return None
+    return m["cov"] / (m["vx"] * m["vy"]) ** 0.5
+
+
 def correlation_matrix(df: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, over the rows where both values are present.
 
-    All pairs come from one aggregate: sample covariance and variances of each
-    pair restricted to rows where both are non-NULL. r is NULL below two rows
-    or with zero variance; the diagonal is exactly 1 otherwise, and r(a, b)
-    equals r(b, a) by construction.
+    r is NULL below two rows or with zero variance; the diagonal is exactly 1
+    otherwise, and r(a, b) equals r(b, a) by construction.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            av = F.when(both, F.col(a).cast("double"))
-            bv = F.when(both, F.col(b).cast("double"))
-            key = f"{i}_{cols.index(b)}"
-            aggs += [F.count_if(both).alias(f"n_{key}"), F.covar_samp(av, bv).alias(f"c_{key}"),
-                     F.var_samp(av).alias(f"va_{key}"), F.var_samp(bv).alias(f"vb_{key}")]
-    one = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{min(i, j)}_{max(i, j)}"
-            n, cov, va, vb = (F.col(f"n_{key}"), F.col(f"c_{key}"), F.col(f"va_{key}"), F.col(f"vb_{key}"))
-            defined = (n >= 2) & (va > 0) & (vb > 0)
-            r = F.lit(1.0) if i == j else cov / F.sqrt(va * vb)
-            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                    F.when(defined, r).alias("r"), n.alias("n_pairs")))
-    return _rows_from_structs(one, structs)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    moments = pair_moments(df, pairs)
+    rows = []
+    for a in cols:
+        for b in cols:
+            key = (a, b) if (a, b) in moments else (b, a)
+            m = moments[key]
+            r = pearson(m)
+            if a == b and r is not None:
+                r = 1.0
+            rows.append((a, b, r, int(m["n"])))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double, n_pairs bigint")
 
 
 def quartile_fences(df: DataFrame, columns) -> dict[str, dict]:
