@@ -159,3 +159,59 @@ def recommendation_level(p: Column) -> Column:
     """Advice from fixed cut-offs: 'elevated' >= 0.55, 'moderate' >= 0.35, else 'lower'."""
     return (F.when(p.isNull(), F.lit(None).cast("string"))
             .when(p >= 0.55, "elevated").when(p >= 0.35, "moderate").otherwise("lower"))
+
+
+# Reference SQL (DuckDB dialect) over the ``prediction_log`` table.
+_SCORED_LOG = "scored AS (SELECT * FROM prediction_log WHERE p IS NOT NULL AND is_delayed IS NOT NULL)"
+
+
+def _metrics_sql(late: str) -> str:
+    tp = f"count(*) FILTER (WHERE ({late}) AND is_delayed = 1)"
+    fp = f"count(*) FILTER (WHERE ({late}) AND is_delayed = 0)"
+    fn = f"count(*) FILTER (WHERE NOT ({late}) AND is_delayed = 1)"
+    tn = f"count(*) FILTER (WHERE NOT ({late}) AND is_delayed = 0)"
+    def div(a, b):
+        return f"CASE WHEN ({b}) = 0 THEN 0.0 ELSE ({a}) / ({b}) END"
+    return (f"{div(f'{tp} + {tn}', 'count(*)')} AS accuracy, {div(tp, f'{tp} + {fp}')} AS precision, "
+            f"{div(tp, f'{tp} + {fn}')} AS recall, {div(f'2 * {tp}', f'2 * {tp} + {fp} + {fn}')} AS f1")
+
+
+BINARY_METRICS_SQL = f"""WITH {_SCORED_LOG}
+SELECT model_id, count(*) AS n, {_metrics_sql('p > 0.5')}, avg(is_delayed) AS delay_rate
+FROM scored GROUP BY model_id"""
+
+TUNED_METRICS_SQL = f"""WITH {_SCORED_LOG}
+SELECT model_id, model_threshold, count(*) AS n,
+  {_metrics_sql('p >= model_threshold').replace(' AS accuracy', ' AS tuned_accuracy').replace(' AS precision', ' AS tuned_precision').replace(' AS recall', ' AS tuned_recall').replace(' AS f1', ' AS tuned_f1')}
+FROM scored GROUP BY model_id, model_threshold"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_SCORED_LOG},
+cuts AS (SELECT (20 + i) / 100 AS cutoff FROM range(51) t(i)),
+m AS (
+  SELECT model_id, cutoff, {_metrics_sql('p >= cutoff')}
+  FROM scored CROSS JOIN cuts GROUP BY model_id, cutoff),
+b AS (SELECT model_id, max(f1) AS best_f1 FROM m GROUP BY model_id),
+first_best AS (SELECT m.model_id, min(cutoff) AS c FROM m JOIN b USING (model_id) WHERE m.f1 = b.best_f1 GROUP BY m.model_id)
+SELECT m.model_id, m.cutoff, m.precision, m.recall, m.f1, m.accuracy,
+  CASE WHEN b.best_f1 > 0 THEN m.cutoff = fb.c ELSE m.cutoff = 0.5 END AS is_best
+FROM m JOIN b USING (model_id) JOIN first_best fb USING (model_id)"""
+
+RISK_BAND_SQL = """SELECT log_id, CASE WHEN p IS NULL THEN NULL WHEN p >= model_threshold * 1.1 THEN 'high'
+  WHEN p >= model_threshold * 0.7 THEN 'moderate' ELSE 'lower' END AS band FROM prediction_log"""
+
+EXPECTED_DELAY_SQL = """SELECT log_id, CASE WHEN p IS NULL OR least(greatest(p, 0), 1) <= 0.02 THEN NULL
+  ELSE least(greatest(15 + 95 * pow(least(greatest(p, 0), 1), 1.15), 16), 240) END AS minutes FROM prediction_log"""
+
+RECOMMENDATION_LEVEL_SQL = """SELECT log_id, CASE WHEN p IS NULL THEN NULL WHEN p >= 0.55 THEN 'elevated'
+  WHEN p >= 0.35 THEN 'moderate' ELSE 'lower' END AS advice FROM prediction_log"""
+
+COMPARE_MODELS_SQL = f"""WITH {_SCORED_LOG},
+base AS (SELECT model_id, count(*) AS n, {_metrics_sql('p > 0.5')} FROM scored GROUP BY model_id),
+uses AS (SELECT model_id, model_threshold, count(*) AS k FROM prediction_log GROUP BY ALL),
+main AS (SELECT model_id, arg_min(model_threshold, (-k, model_threshold)) AS t FROM uses GROUP BY model_id),
+tuned AS (
+  SELECT s.model_id, {_metrics_sql('p >= model_threshold').split(', ')[-1].replace(' AS f1', ' AS tuned_f1')}
+  FROM scored s JOIN main m ON s.model_id = m.model_id AND s.model_threshold = m.t GROUP BY s.model_id)
+SELECT b.model_id, row_number() OVER (ORDER BY f1 DESC, b.model_id) AS place, n, f1, accuracy, precision, recall,
+  tuned_f1, max(f1) OVER () - f1 AS f1_gap
+FROM base b LEFT JOIN tuned t USING (model_id)"""

@@ -217,10 +217,17 @@ class FlightEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
         return slot_names(self.getOrDefault(self.numericCols), self.getOrDefault(self.categoricalCols),
                           s["vocabulary"])
 
-    def feature_array(self) -> Column:
-        """The feature values as an ``array<double>`` Column expression."""
+    def with_feature_array(self, dataset: DataFrame, name: str = "features") -> DataFrame:
+        """Add the feature values as an ``array<double>`` column.
+
+        Each categorical level is looked up once per row through a broadcast
+        hash join with that column's vocabulary (bounded by the number of
+        distinct codes; NULL matches the NULL level, unseen levels match
+        nothing and give all zeros). Numeric values are median-filled and
+        robust-scaled in place.
+        """
         s = self.fitted()
-        parts = []
+        spark = dataset.sparkSession
         num = []
         for c in self.getOrDefault(self.numericCols):
             med = s["medians"][c]["median"]
@@ -228,27 +235,35 @@ class FlightEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
             filled = F.coalesce(F.col(c).cast("double"), F.lit(med).cast("double"))
             center = F.lit(sc["median"]).cast("double")
             num.append(((filled - center) / F.lit(float(sc["scale"]))).cast("double"))
-        if num:
-            parts.append(F.array(*num))
+        parts = [F.array(*num)] if num else []
         vocab = s["vocabulary"]
-        for c in self.getOrDefault(self.categoricalCols):
+        df = dataset
+        temp = []
+        for k, c in enumerate(self.getOrDefault(self.categoricalCols)):
             width = _block_width(vocab, c)
             if width == 0:
                 continue
-            levels = [v for v in vocab if v["column_name"] == c]
-            mapping = [x for v in levels if v["level"] is not None for x in (F.lit(v["level"]), F.lit(v["slot"]))]
-            null_slot = next((v["slot"] for v in levels if v["level"] is None), None)
-            lookup = F.create_map(*mapping) if mapping else F.create_map().cast("map<string,int>")
-            value = F.col(c).cast("string")
-            slot = F.when(value.isNull(), F.lit(null_slot).cast("int")).otherwise(lookup[value])
-            parts.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                     lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0))))
+            lvl, slot = f"_enc_level_{k}", f"_enc_slot_{k}"
+            levels = spark.createDataFrame([(v["level"], v["slot"]) for v in vocab if v["column_name"] == c],
+                                           f"{lvl} string, {slot} int")
+            df = df.join(F.broadcast(levels), F.col(c).cast("string").eqNullSafe(F.col(lvl)), "left").drop(lvl)
+            temp.append(slot)
+            parts.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), _one_hot_at(slot)))
         if not parts:
-            return F.array().cast("array<double>")
-        return F.concat(*parts) if len(parts) > 1 else parts[0]
+            arr = F.array().cast("array<double>")
+        else:
+            arr = F.concat(*parts) if len(parts) > 1 else parts[0]
+        return df.withColumn(name, arr).drop(*temp)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(self.feature_array()))
+        out = self.getOrDefault(self.outputCol)
+        arr = f"_{out}_values"
+        return self.with_feature_array(dataset, arr).withColumn(out, array_to_vector(F.col(arr))).drop(arr)
+
+
+def _one_hot_at(slot_col: str):
+    """Lambda for ``transform``: 1.0 at the row's slot, 0.0 elsewhere (all zeros without a slot)."""
+    return lambda i: F.when(i == F.col(slot_col), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
 def class_weights(df: DataFrame, label: str = "is_delayed") -> dict[int, dict]:

@@ -174,3 +174,55 @@ def nearest_station_per_airport(airports: DataFrame, stations: DataFrame, countr
     """The closest station to every code of the normalised airport dimension."""
     dim = airport_dimension(airports, country)
     return nearest_station(dim, stations, ["iata_code"]).select("iata_code", "station_id", "miles")
+
+
+# Reference SQL (DuckDB dialect) for the airport lookups.
+AIRPORT_DIMENSION_SQL = """
+SELECT code AS iata_code, min(airport_id) AS airport_id, arg_min(latitude_deg, airport_id) AS latitude_deg,
+  arg_min(longitude_deg, airport_id) AS longitude_deg
+FROM (SELECT upper(regexp_replace(iata_code, '^\\s+|\\s+$', '', 'g')) AS code, * FROM airports WHERE iso_country = 'US')
+WHERE code IS NOT NULL AND code <> '' GROUP BY code"""
+
+
+def _route_sql(pairs: str, o: str, d: str) -> str:
+    from latewing.operators.weather import _miles_sql
+    return f"""WITH dim AS ({AIRPORT_DIMENSION_SQL}), pairs AS ({pairs}),
+j AS (
+  SELECT p.*, a.latitude_deg AS olat, a.longitude_deg AS olon, b.latitude_deg AS dlat, b.longitude_deg AS dlon,
+    upper(regexp_replace({o}, '^\\s+|\\s+$', '', 'g')) AS o_n, upper(regexp_replace({d}, '^\\s+|\\s+$', '', 'g')) AS d_n
+  FROM pairs p
+  LEFT JOIN dim a ON a.iata_code = upper(regexp_replace(p.{o}, '^\\s+|\\s+$', '', 'g'))
+  LEFT JOIN dim b ON b.iata_code = upper(regexp_replace(p.{d}, '^\\s+|\\s+$', '', 'g')))
+SELECT *, CASE WHEN olat IS NOT NULL AND dlat IS NOT NULL AND o_n <> d_n
+               THEN {_miles_sql('olat', 'olon', 'dlat', 'dlon')} END AS miles FROM j"""
+
+
+def _raw_pairs() -> str:
+    from latewing.operators.clean import RAW_FLIGHTS_SQL
+    return "WITH " + RAW_FLIGHTS_SQL + " SELECT ORIGIN, DEST, count(*) AS n_flights FROM raw GROUP BY ORIGIN, DEST"
+
+
+ROUTE_DISTANCE_SQL = _route_sql(_raw_pairs(), "ORIGIN", "DEST")
+
+
+def _reported_pairs() -> str:
+    from latewing.operators.clean import CLEAN_FLIGHTS_CTE_SQL
+    return ("WITH " + CLEAN_FLIGHTS_CTE_SQL + " SELECT upper(regexp_replace(ORIGIN, '^\\s+|\\s+$', '', 'g')) AS origin,"
+            " upper(regexp_replace(DEST, '^\\s+|\\s+$', '', 'g')) AS dest, count(*) AS n_flights,"
+            " avg(DISTANCE) AS mean_reported FROM clean WHERE DISTANCE IS NOT NULL GROUP BY 1, 2")
+
+
+REPORTED_VS_GREAT_CIRCLE_SQL = ("SELECT origin, dest, n_flights, mean_reported, miles, mean_reported / miles AS ratio FROM ("
+                                + _route_sql(_reported_pairs(), "origin", "dest") + ") WHERE miles IS NOT NULL")
+
+
+def _nearest_sql() -> str:
+    from latewing.operators.weather import _miles_sql
+    m = _miles_sql("a.latitude_deg", "a.longitude_deg", "s.latitude", "s.longitude")
+    return f"""WITH dim AS ({AIRPORT_DIMENSION_SQL})
+SELECT a.iata_code, arg_min(s.station_id, ({m}, s.station_id)) AS station_id, min({m}) AS miles
+FROM dim a CROSS JOIN stations s GROUP BY a.iata_code"""
+
+
+NEAREST_STATION_SQL = _nearest_sql()
+SCAN_AIRPORTS_SQL = "SELECT airport_id, iata_code, iso_country, latitude_deg, longitude_deg FROM airports"

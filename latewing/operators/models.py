@@ -37,6 +37,8 @@ BOOSTING_DEFAULT = {"learning_rate": 0.08, "max_depth": 7, "max_leaf_nodes": 48,
 BOOSTING_MAX_ROUNDS = 300
 BOOSTING_HOLDOUT = 0.12
 BOOSTING_PATIENCE = 20
+# Round budgets tried in turn; boosting is deterministic, so a shorter fit is a prefix of a longer one.
+BOOSTING_STEPS = (50, 100, 200, 300)
 LOGISTIC_MAX_ITER = 3000
 
 # Random-search spaces.
@@ -46,10 +48,11 @@ FOREST_SPACE = {"n_estimators": [100, 200, 300], "max_depth": [10, 15, 20, 24],
 BOOSTING_SPACE = {"learning_rate": [0.05, 0.08, 0.1, 0.15, 0.2], "max_depth": [5, 7, 9],
                   "max_leaf_nodes": [31, 48, 63], "l2_regularization": [0.0, 0.1, 0.5],
                   "min_samples_leaf": [10, 20, 30]}
+SEARCH_TOL = 1e-6
 SEARCH_SIZES = {"logistic": 15, "random_forest": 12, "boosted_trees": 12}
 
 
-def classifier(model: str, params: dict, n_rows: int, seed: int = 42):
+def classifier(model: str, params: dict, n_rows: int, seed: int = 42, tol: float = 1e-9):
     """The MLlib classifier for a model name and its settings.
 
     Logistic: the objective 1/2 |w|^2 + C sum v_i loss_i equals MLlib's
@@ -61,7 +64,7 @@ def classifier(model: str, params: dict, n_rows: int, seed: int = 42):
     if model == "logistic":
         return LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
                                   regParam=1.0 / (float(params["C"]) * n_rows), elasticNetParam=0.0,
-                                  standardization=False, maxIter=LOGISTIC_MAX_ITER, tol=1e-9,
+                                  standardization=False, maxIter=LOGISTIC_MAX_ITER, tol=tol,
                                   aggregationDepth=2)
     if model == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
@@ -81,9 +84,13 @@ def classifier(model: str, params: dict, n_rows: int, seed: int = 42):
 
 
 def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], model: str, params: dict,
-              seed: int = 42, early_stopping: bool = False) -> PipelineModel:
+              seed: int = 42, early_stopping: bool = False, tol: float = 1e-9) -> PipelineModel:
     """Fit encoder and class-weighted classifier on ``train``.
 
+    ``tol`` is the logistic convergence tolerance: tight for models that are
+    kept, Spark's default for the many fits of a search, which only compare
+    F1 scores.
+
     With ``early_stopping`` (boosting only) a seeded 12% of the rows is held
     out; the full number of rounds is fitted on the rest, the held-out loss
     of every round prefix is read with ``evaluateEachIteration``, and the
@@ -95,27 +102,38 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
         flagged = holdout_flag(train, seed)
         fit_rows = flagged.filter(~F.col("_holdout")).drop("_holdout")
         held = flagged.filter(F.col("_holdout")).drop("_holdout")
-        full = fit_model(fit_rows, numeric, categorical, model, params, seed)
-        losses = full.stages[-1].evaluateEachIteration(full.stages[0].transform(held))
-        rounds = rounds_with_patience(list(losses), BOOSTING_PATIENCE)
+        held = with_class_weights(held, class_weights(fit_rows))
+        rounds = None
+        for budget in BOOSTING_STEPS:
+            fitted = fit_model(fit_rows, numeric, categorical, model, {**params, "max_rounds": budget}, seed)
+            losses = fitted.stages[-1].evaluateEachIteration(fitted.stages[0].transform(held))
+            rounds = rounds_with_patience(list(losses), BOOSTING_PATIENCE, final=budget >= BOOSTING_MAX_ROUNDS)
+            if rounds is not None:
+                if rounds == budget:
+                    return fitted
+                break
         return fit_model(fit_rows, numeric, categorical, model, {**params, "max_rounds": rounds}, seed)
     weights = class_weights(train)
     data = with_class_weights(train, weights)
     n = sum(v["n"] for v in weights.values())
     pipe = Pipeline(stages=[FlightEncoder(numericCols=numeric, categoricalCols=categorical),
-                            classifier(model, params, n, seed)])
+                            classifier(model, params, n, seed, tol)])
     return pipe.fit(data)
 
 
-def rounds_with_patience(losses: list[float], patience: int) -> int:
-    """Rounds kept: stop once ``patience`` rounds in a row bring no gain over the best loss."""
+def rounds_with_patience(losses: list[float], patience: int, final: bool = True) -> int | None:
+    """Rounds kept: stop once ``patience`` rounds in a row bring no gain over the best loss.
+
+    Returns None when the losses end before the rule fires and more rounds
+    are allowed (``final`` False), so the caller fits a longer prefix.
+    """
     best, best_i = float("inf"), 0
     for i, loss in enumerate(losses, start=1):
         if loss < best:
             best, best_i = loss, i
         elif i - best_i >= patience:
             return i
-    return len(losses)
+    return len(losses) if final else None
 
 
 def holdout_flag(df: DataFrame, seed: int, share: float = BOOSTING_HOLDOUT) -> DataFrame:
@@ -164,26 +182,37 @@ def prepared_inputs(train: DataFrame, numeric: list[str]) -> list[str]:
 
 
 def random_search_cv(train_folds: DataFrame, numeric: list[str], categorical: list[str], model: str,
-                     n_iter: int | None = None, seed: int = 42, parallelism: int = 4) -> list[dict]:
+                     n_iter: int | None = None, seed: int = 42, parallelism: int = 6) -> list[dict]:
     """Score drawn settings by mean positive-class F1 over the folds in column ``fold``.
 
     Preparation (pruning, medians, scales, vocabulary, weights) is refitted on
     each fold's training rows. Returns one record per setting, the best
     (highest mean F1, ties to the lowest id) flagged.
     """
+    from latewing.session import cut_lineage
+
     settings = draw_settings(model, n_iter or SEARCH_SIZES[model], seed)
     folds = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
-    split_cache = {}
+    # Preparation depends on the fold only, so each fold is encoded once and
+    # checkpointed; every setting then fits just its classifier on it.
+    prepared = {}
     for k in folds:
         fit_rows = train_folds.filter(F.col("fold") != k)
         held = train_folds.filter(F.col("fold") == k)
-        split_cache[k] = (fit_rows, held, prepared_inputs(fit_rows, numeric))
+        kept = prepared_inputs(fit_rows, numeric)
+        enc = FlightEncoder(numericCols=kept, categoricalCols=categorical).fit(fit_rows)
+        weights = class_weights(fit_rows)
+        n = sum(v["n"] for v in weights.values())
+        enc_fit = cut_lineage(with_class_weights(enc.transform(fit_rows), weights).select("features", LABEL, WEIGHT))
+        enc_held = cut_lineage(enc.transform(held).select("features", LABEL))
+        prepared[k] = (enc_fit, enc_held, n)
 
     def run(job):
         sid, k = job
-        fit_rows, held, kept = split_cache[k]
-        m = fit_model(fit_rows, kept, categorical, model, settings[sid], seed)
-        return sid, k, f1_at(predict(m, held), 0.5)
+        enc_fit, enc_held, n = prepared[k]
+        clf = classifier(model, settings[sid], n, seed, SEARCH_TOL).fit(enc_fit)
+        scored = clf.transform(enc_held).withColumn("p", vector_to_array(F.col("probability"))[1])
+        return sid, k, f1_at(scored, 0.5)
 
     jobs = [(s, k) for s in range(len(settings)) for k in folds]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

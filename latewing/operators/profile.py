@@ -250,3 +250,80 @@ def sort_by_time(flights: DataFrame, order_candidates=("FL_DATE", "DEP_TIME", "A
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     out_cols = [c for c in flights.columns]
     return numbered.select((F.col("_off") + within + 1).alias("pos"), *out_cols)
+
+
+# Reference SQL (DuckDB dialect) over the stored flight tables; each builds on
+# the cleaning CTEs of ``latewing.operators.clean``.
+def _with_clean(body: str) -> str:
+    from latewing.operators.clean import CLEAN_FLIGHTS_CTE_SQL
+    return "WITH " + CLEAN_FLIGHTS_CTE_SQL + "\n" + body
+
+
+CLASS_BALANCE_SQL = _with_clean("""
+SELECT is_delayed, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM clean GROUP BY is_delayed""")
+
+DELAY_RATE_BY_HOUR_SQL = _with_clean("""
+SELECT CAST(floor(dep_hour) AS INTEGER) AS dep_h, avg(is_delayed) AS delay_rate, count(*) AS n_flights
+FROM clean GROUP BY 1 ORDER BY 1""")
+
+PEAK_DELAY_HOUR_SQL = _with_clean("""
+SELECT CAST(least(greatest(floor(dep_hour), 0), 23) AS INTEGER) AS peak_hour, avg(is_delayed) AS delay_rate,
+       count(*) AS n_flights
+FROM clean GROUP BY 1 ORDER BY delay_rate DESC, peak_hour LIMIT 1""")
+
+TOP_CARRIERS_SQL = _with_clean("""
+SELECT * FROM (
+  SELECT OP_CARRIER AS carrier, count(*) AS n_flights, avg(is_delayed) AS delay_rate
+  FROM clean GROUP BY 1 ORDER BY n_flights DESC, carrier ASC NULLS LAST LIMIT 12)""")
+
+SORT_BY_TIME_SQL = _with_clean("""
+SELECT row_number() OVER (ORDER BY FL_DATE ASC NULLS LAST, source_file, line_no) AS pos,
+       source_file, line_no, FL_DATE FROM clean""")
+
+
+def _with_enriched(body: str) -> str:
+    from latewing.operators.weather import ENRICHED_CTE_SQL
+    return "WITH " + ENRICHED_CTE_SQL + "\n" + body
+
+
+NUMERIC_SUMMARY_SQL = _with_enriched("\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS std,
+  CAST(min({c}) AS DOUBLE) AS min_value, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
+  quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max_value FROM enriched""" for c in SUMMARY_COLUMNS))
+
+CORRELATION_MATRIX_SQL = _with_enriched("""
+, long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM enriched "
+    f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS) + """)
+SELECT a, b,
+  CASE WHEN count(*) < 2 OR var_samp(x) = 0 OR var_samp(y) = 0 THEN NULL
+       WHEN a = b THEN 1.0 ELSE corr(x, y) END AS r,
+  count(*) AS n_pairs
+FROM long GROUP BY a, b
+UNION ALL
+SELECT a, b, NULL, 0 FROM (SELECT * FROM (VALUES """ + ", ".join(
+    f"('{a}', '{b}')" for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS) + """) t(a, b))
+WHERE (a, b) NOT IN (SELECT (a, b) FROM long)""")
+
+_FENCES = """
+, vals AS (""" + "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM enriched WHERE {c} IS NOT NULL"
+                                       for c in OUTLIER_COLUMNS) + """),
+q AS (SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3, count(*) AS total FROM vals GROUP BY feature),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
+
+IQR_OUTLIERS_SQL = _with_enriched(_FENCES + """
+SELECT f.feature AS column_name, count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS outliers,
+  f.total AS total, count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) / f.total AS share,
+  f.lo AS lower_fence, f.hi AS upper_fence
+FROM vals v JOIN f USING (feature) WHERE f.iqr > 0
+GROUP BY f.feature, f.total, f.lo, f.hi""")
+
+BOXPLOT_STATS_SQL = _with_enriched(_FENCES + """
+SELECT f.feature, f.q1, f.median, f.q3, min(v.value) FILTER (WHERE v.value >= f.lo) AS whisker_low,
+  max(v.value) FILTER (WHERE v.value <= f.hi) AS whisker_high,
+  count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS n_outliers
+FROM vals v JOIN f USING (feature) GROUP BY f.feature, f.q1, f.median, f.q3""")
+
+UNPIVOT_FEATURES_SQL = _with_enriched(_FENCES + "\nSELECT feature, value FROM vals")

@@ -141,3 +141,73 @@ def weather_coverage(enriched: DataFrame) -> DataFrame:
                  F.col(f"{leg}_any").alias("n_missing_any"), F.col(f"{leg}_all").alias("n_missing_all"),
                  F.try_divide(F.col(f"{leg}_any"), F.col("n_rows")).alias("share_missing_any"))
         for leg in groups])))
+
+
+# Reference SQL (DuckDB dialect): processed flights with coordinates, the
+# nearest station by brute force over all stations, and the enriched rows.
+def _miles_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
+    """The haversine miles formula as DuckDB SQL text."""
+    return (
+        f"6371.0 * 2 * atan2(sqrt(pow(sin(radians({la2} - {la1}) / 2), 2) + cos(radians({la1})) * cos(radians({la2}))"
+        f" * pow(sin(radians({lo2} - {lo1}) / 2), 2)), sqrt(greatest(0, 1 - (pow(sin(radians({la2} - {la1}) / 2), 2)"
+        f" + cos(radians({la1})) * cos(radians({la2})) * pow(sin(radians({lo2} - {lo1}) / 2), 2))))) * 0.621371")
+
+
+def _enriched_cte() -> str:
+    from latewing.operators.clean import CLEAN_FLIGHTS_CTE_SQL
+    miles = _miles_sql
+    return CLEAN_FLIGHTS_CTE_SQL + f""",
+dim AS (
+  SELECT iata_code, arg_min(latitude_deg, airport_id) AS lat, arg_min(longitude_deg, airport_id) AS lon
+  FROM airports WHERE iso_country = 'US' AND iata_code IS NOT NULL AND iata_code <> '' GROUP BY iata_code),
+processed AS (
+  SELECT c.*, o.lat AS origin_lat, o.lon AS origin_lon, d.lat AS dest_lat, d.lon AS dest_lon
+  FROM clean c LEFT JOIN dim o ON c.ORIGIN = o.iata_code LEFT JOIN dim d ON c.DEST = d.iata_code),
+near AS (
+  SELECT a.iata_code, arg_min(s.station_id, ({miles('a.lat', 'a.lon', 's.latitude', 's.longitude')}, s.station_id)) AS station_id
+  FROM dim a CROSS JOIN stations s GROUP BY a.iata_code),
+wx AS (
+  SELECT leg, airport, FL_DATE, n.station_id, sd.tmax, sd.tmin, sd.prcp, sd.wspd FROM (
+    SELECT DISTINCT 'origin' AS leg, ORIGIN AS airport, FL_DATE FROM processed WHERE ORIGIN IS NOT NULL AND origin_lat IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'dest', DEST, FL_DATE FROM processed WHERE DEST IS NOT NULL AND dest_lat IS NOT NULL) k
+  JOIN near n ON n.iata_code = k.airport
+  JOIN station_days sd ON sd.station_id = n.station_id AND sd.obs_date = k.FL_DATE),
+enriched AS (
+  SELECT p.*, o.tmax AS w_tmax, o.tmin AS w_tmin, o.prcp AS w_prcp, o.wspd AS w_wspd,
+         d.tmax AS dw_tmax, d.tmin AS dw_tmin, d.prcp AS dw_prcp, d.wspd AS dw_wspd
+  FROM processed p
+  LEFT JOIN wx o ON o.leg = 'origin' AND o.airport = p.ORIGIN AND o.FL_DATE = p.FL_DATE
+  LEFT JOIN wx d ON d.leg = 'dest' AND d.airport = p.DEST AND d.FL_DATE = p.FL_DATE)"""
+
+
+ENRICHED_CTE_SQL = _enriched_cte()
+
+BUILD_PROCESSED_FLIGHTS_SQL = "WITH " + ENRICHED_CTE_SQL + "\nSELECT * FROM processed"
+BUILD_AIRPORT_WEATHER_SQL = "WITH " + ENRICHED_CTE_SQL + "\nSELECT * FROM wx"
+ENRICH_FLIGHTS_WEATHER_SQL = "WITH " + ENRICHED_CTE_SQL + "\nSELECT * FROM enriched"
+AIRPORT_DAY_KEYS_SQL = "WITH " + ENRICHED_CTE_SQL + """
+SELECT 'origin' AS leg, ORIGIN AS airport, FL_DATE, count(*) AS n_flights FROM processed GROUP BY ORIGIN, FL_DATE
+UNION ALL
+SELECT 'dest', DEST, FL_DATE, count(*) FROM processed GROUP BY DEST, FL_DATE"""
+WEATHER_COVERAGE_SQL = "WITH " + ENRICHED_CTE_SQL + """
+SELECT 'origin' AS leg, count(*) AS n_rows,
+  count(*) FILTER (WHERE w_tmax IS NULL OR w_tmin IS NULL OR w_prcp IS NULL OR w_wspd IS NULL) AS n_missing_any,
+  count(*) FILTER (WHERE w_tmax IS NULL AND w_tmin IS NULL AND w_prcp IS NULL AND w_wspd IS NULL) AS n_missing_all,
+  count(*) FILTER (WHERE w_tmax IS NULL OR w_tmin IS NULL OR w_prcp IS NULL OR w_wspd IS NULL) / count(*) AS share_missing_any
+FROM enriched
+UNION ALL
+SELECT 'dest', count(*),
+  count(*) FILTER (WHERE dw_tmax IS NULL OR dw_tmin IS NULL OR dw_prcp IS NULL OR dw_wspd IS NULL),
+  count(*) FILTER (WHERE dw_tmax IS NULL AND dw_tmin IS NULL AND dw_prcp IS NULL AND dw_wspd IS NULL),
+  count(*) FILTER (WHERE dw_tmax IS NULL OR dw_tmin IS NULL OR dw_prcp IS NULL OR dw_wspd IS NULL) / count(*)
+FROM enriched
+UNION ALL
+SELECT 'both', count(*),
+  count(*) FILTER (WHERE w_tmax IS NULL OR w_tmin IS NULL OR w_prcp IS NULL OR w_wspd IS NULL
+                      OR dw_tmax IS NULL OR dw_tmin IS NULL OR dw_prcp IS NULL OR dw_wspd IS NULL),
+  count(*) FILTER (WHERE w_tmax IS NULL AND w_tmin IS NULL AND w_prcp IS NULL AND w_wspd IS NULL
+                      AND dw_tmax IS NULL AND dw_tmin IS NULL AND dw_prcp IS NULL AND dw_wspd IS NULL),
+  count(*) FILTER (WHERE w_tmax IS NULL OR w_tmin IS NULL OR w_prcp IS NULL OR w_wspd IS NULL
+                      OR dw_tmax IS NULL OR dw_tmin IS NULL OR dw_prcp IS NULL OR dw_wspd IS NULL) / count(*)
+FROM enriched"""

@@ -96,7 +96,7 @@ def encoded_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model input vector of every enriched flight, as an array of doubles."""
     rows = training_rows(spark, tables_dir)
     enc = _fitted_encoder(rows)
-    return rows.select("source_file", "line_no", "is_delayed", enc.feature_array().alias("features"))
+    return enc.with_feature_array(rows).select("source_file", "line_no", "is_delayed", "features")
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
