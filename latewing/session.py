@@ -38,16 +38,22 @@ def build_session(master: str | None = None, app_name: str = "latewing",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set privately only when absent."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, set privately only when absent.
+
+    The configured folder itself is returned (not the per-application folder
+    Spark creates inside it for checkpoints), so named tables and model
+    bundles are found again by later applications.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         configured = tempfile.mkdtemp(prefix="latewing-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def table_path(spark: SparkSession, name: str) -> str:

@@ -21,7 +21,7 @@ def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return "\x00"
     if isinstance(v, bool):
         return str(v)
