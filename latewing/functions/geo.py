@@ -24,3 +24,11 @@ def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """Point on the unit sphere; chord length there orders like great-circle distance."""
     phi, lmb = F.radians(lat), F.radians(lon)
     return F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
+
+
+def haversine_miles_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
+    """The haversine miles formula as DuckDB SQL text."""
+    return (
+        f"6371.0 * 2 * atan2(sqrt(pow(sin(radians({la2} - {la1}) / 2), 2) + cos(radians({la1})) * cos(radians({la2}))"
+        f" * pow(sin(radians({lo2} - {lo1}) / 2), 2)), sqrt(greatest(0, 1 - (pow(sin(radians({la2} - {la1}) / 2), 2)"
+        f" + cos(radians({la1})) * cos(radians({la2})) * pow(sin(radians({lo2} - {lo1}) / 2), 2))))) * 0.621371")

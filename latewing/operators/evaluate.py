@@ -81,26 +81,32 @@ def threshold_sweep(scores: DataFrame, cutoffs=SWEEP_CUTOFFS, group: str = "mode
                     label: str = "is_delayed") -> DataFrame:
     """Metrics at every cut-off (late when p >= t) and the best cut-off per model.
 
-    The best cut-off has the highest F1, ties to the lowest; when every F1 is
-    0 it is 0.5. All cut-offs come from one grouped aggregate.
+    Each score is reduced to its bin, the number of cut-offs at or below it,
+    and counted per (model, bin, label) in one partial aggregate. That table
+    has at most 52 rows per model; expanding each bin over the cut-offs it
+    reaches gives the confusion counts of every cut-off. The best cut-off has
+    the highest F1, ties to the lowest; when every F1 is 0 it is 0.5.
     """
     rows = scored_rows(scores, label)
-    aggs = []
-    for i, t in enumerate(cutoffs):
-        aggs += confusion_aggs(F.col("p") >= F.lit(t), label, prefix=f"c{i}_")
-    agg = rows.groupBy(group).agg(*aggs)
-    structs = []
-    for i, t in enumerate(cutoffs):
-        m = metric_columns(*(F.col(f"c{i}_{k}") for k in ("tp", "fp", "fn", "tn")))
-        structs.append(F.struct(F.lit(t).alias("cutoff"), m["precision"].alias("precision"),
-                                m["recall"].alias("recall"), m["f1"].alias("f1"),
-                                m["accuracy"].alias("accuracy")))
-    long = agg.select(group, F.inline(F.array(*structs)))
+    cuts = F.array(*[F.lit(float(t)) for t in cutoffs])
+    bin_ = F.size(F.filter(cuts, lambda t: t <= F.col("p")))
+    y = F.col(label) == 1
+    per_bin = rows.groupBy(group, bin_.alias("_bin")).agg(F.count_if(y).alias("_pos"), F.count_if(~y).alias("_neg"))
+    expanded = per_bin.select(group, "_pos", "_neg", "_bin",
+                              F.explode(F.sequence(F.lit(0), F.lit(len(cutoffs) - 1))).alias("_i"))
+    late = F.col("_i") < F.col("_bin")
+    counts = expanded.groupBy(group, "_i").agg(
+        F.sum(F.when(late, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(late, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~late, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~late, F.col("_neg")).otherwise(0)).alias("tn"))
+    m = metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
+    long = counts.select(group, F.element_at(cuts, F.col("_i") + 1).alias("cutoff"),
+                         m["precision"].alias("precision"), m["recall"].alias("recall"), m["f1"].alias("f1"),
+                         m["accuracy"].alias("accuracy"))
     w = Window.partitionBy(group)
-    best_f1 = F.max("f1").over(w)
-    first_best = F.min(F.when(F.col("f1") == F.col("_best_f1"), F.col("cutoff"))).over(w)
-    long = long.select("*", best_f1.alias("_best_f1"))
-    long = long.select("*", first_best.alias("_first"))
+    long = long.select("*", F.max("f1").over(w).alias("_best_f1"))
+    long = long.select("*", F.min(F.when(F.col("f1") == F.col("_best_f1"), F.col("cutoff"))).over(w).alias("_first"))
     is_best = F.when(F.col("_best_f1") > 0, F.col("cutoff") == F.col("_first")).otherwise(F.col("cutoff") == 0.5)
     return long.select(group, "cutoff", "precision", "recall", "f1", "accuracy", is_best.alias("is_best"))
 

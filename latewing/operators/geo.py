@@ -185,7 +185,7 @@ WHERE code IS NOT NULL AND code <> '' GROUP BY code"""
 
 
 def _route_sql(pairs: str, o: str, d: str) -> str:
-    from latewing.operators.weather import _miles_sql
+    from latewing.functions.geo import haversine_miles_sql as _miles_sql
     return f"""WITH dim AS ({AIRPORT_DIMENSION_SQL}), pairs AS ({pairs}),
 j AS (
   SELECT p.*, a.latitude_deg AS olat, a.longitude_deg AS olon, b.latitude_deg AS dlat, b.longitude_deg AS dlon,
@@ -217,7 +217,7 @@ REPORTED_VS_GREAT_CIRCLE_SQL = ("SELECT origin, dest, n_flights, mean_reported,
 
 
 def _nearest_sql() -> str:
-    from latewing.operators.weather import _miles_sql
+    from latewing.functions.geo import haversine_miles_sql as _miles_sql
     m = _miles_sql("a.latitude_deg", "a.longitude_deg", "s.latitude", "s.longitude")
     return f"""WITH dim AS ({AIRPORT_DIMENSION_SQL})
 SELECT a.iata_code, arg_min(s.station_id, ({m}, s.station_id)) AS station_id, min({m}) AS miles

@@ -145,17 +145,9 @@ def weather_coverage(enriched: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): processed flights with coordinates, the
 # nearest station by brute force over all stations, and the enriched rows.
-def _miles_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
-    """The haversine miles formula as DuckDB SQL text."""
-    return (
-        f"6371.0 * 2 * atan2(sqrt(pow(sin(radians({la2} - {la1}) / 2), 2) + cos(radians({la1})) * cos(radians({la2}))"
-        f" * pow(sin(radians({lo2} - {lo1}) / 2), 2)), sqrt(greatest(0, 1 - (pow(sin(radians({la2} - {la1}) / 2), 2)"
-        f" + cos(radians({la1})) * cos(radians({la2})) * pow(sin(radians({lo2} - {lo1}) / 2), 2))))) * 0.621371")
-
-
 def _enriched_cte() -> str:
     from latewing.operators.clean import CLEAN_FLIGHTS_CTE_SQL
-    miles = _miles_sql
+    from latewing.functions.geo import haversine_miles_sql as miles
     return CLEAN_FLIGHTS_CTE_SQL + f""",
 dim AS (
   SELECT iata_code, arg_min(latitude_deg, airport_id) AS lat, arg_min(longitude_deg, airport_id) AS lon
