@@ -23,7 +23,7 @@ def cleaned_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_reject_rows(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Rows cleaning drops, with the first failing rule, written as a quarantine table."""
-    out = output or table_path(spark, "cleaning_rejects")
+    out = output or table_path(spark, "cleaning_rejects", tables_dir)
     clean_ops.cleaning_rejects(raw_flight_rows(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -48,7 +48,7 @@ def build_processed_flights(spark: SparkSession, tables_dir: str, output: str |
 
     Overwriting makes a rerun after a stop produce the same table.
     """
-    out = output or table_path(spark, "processed_flights")
+    out = output or table_path(spark, "processed_flights", tables_dir)
     processed_flights(spark, tables_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -62,7 +62,7 @@ def airport_weather(spark: SparkSession, tables_dir: str, processed: DataFrame |
 
 def build_airport_weather(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the origin and destination weather tables (overwriting) and return both legs."""
-    out = output or table_path(spark, "airport_weather")
+    out = output or table_path(spark, "airport_weather", tables_dir)
     w = airport_weather(spark, tables_dir)
     w.filter(w["leg"] == "origin").write.mode("overwrite").parquet(f"{out}/origin")
     w.filter(w["leg"] == "dest").write.mode("overwrite").parquet(f"{out}/dest")
@@ -77,6 +77,6 @@ def enriched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_enriched_flights(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the processed table with weather, overwriting, and return it."""
-    out = output or table_path(spark, "processed_flights_weather")
+    out = output or table_path(spark, "processed_flights_weather", tables_dir)
     enriched_flights(spark, tables_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

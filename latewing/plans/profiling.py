@@ -76,7 +76,7 @@ def profile_flights(spark: SparkSession, tables_dir: str, output: str | None = N
     The enriched flights are checkpointed once, so each report reads them
     without repeating ingest.
     """
-    out = output or table_path(spark, "profile")
+    out = output or table_path(spark, "profile", tables_dir)
     clean = cut_lineage(cleaned_flights(spark, tables_dir))
     enriched = cut_lineage(enriched_flights(spark, tables_dir))
     reports = {

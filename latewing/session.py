@@ -8,6 +8,7 @@ running session; a private one is created only when the session has none
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -56,12 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
+def table_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
     """A stable location for a named output table in the shared folder.
 
-    The same name gives the same path, so rerunning a job after a stop
-    overwrites its earlier, possibly partial, output.
+    The same name and scope (usually the input folder) give the same path,
+    so rerunning a job after a stop overwrites its earlier, possibly
+    partial, output, while jobs over other inputs never share it.
     """
+    if scope:
+        name = f"{hashlib.sha1(scope.rstrip('/').encode()).hexdigest()[:12]}/{name}"
     base = shared_dir(spark)
     if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", base) and not base.startswith("/"):
         base = os.path.abspath(base)
