@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewing.operators import clean as clean_ops
 from latewing.operators import geo, weather
-from latewing.session import table_path
+from latewing.session import cut_lineage, table_path
 from latewing.sources.flights import scan_flight_tables
 from latewing.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def build_processed_flights(spark: SparkSession, tables_dir: str, output: str |
 
 def airport_weather(spark: SparkSession, tables_dir: str, processed: DataFrame | None = None) -> DataFrame:
     """Both legs' airport-day station weather (lazy over the given processed rows)."""
-    processed = processed if processed is not None else build_processed_flights(spark, tables_dir)
+    processed = processed if processed is not None else materialized_processed_flights(spark, tables_dir)
     return weather.build_airport_weather(processed, read_table(spark, tables_dir, "stations"),
                                          read_table(spark, tables_dir, "station_days"))
 
@@ -69,9 +69,14 @@ def build_airport_weather(spark: SparkSession, tables_dir: str, output: str | No
     return spark.read.parquet(f"{out}/origin").unionByName(spark.read.parquet(f"{out}/dest"))
 
 
+def materialized_processed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed flights checkpointed once, as the input of several weather steps."""
+    return cut_lineage(processed_flights(spark, tables_dir))
+
+
 def enriched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed flights (written once) with origin and destination daily weather."""
-    processed = build_processed_flights(spark, tables_dir)
+    """Processed flights (checkpointed once) with origin and destination daily weather."""
+    processed = materialized_processed_flights(spark, tables_dir)
     return weather.enrich_flights_weather(processed, airport_weather(spark, tables_dir, processed))
 
 

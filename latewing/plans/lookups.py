@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewing.operators import clean as clean_ops
 from latewing.operators import geo, weather
-from latewing.plans.ingest import build_processed_flights, raw_flight_rows
+from latewing.plans.ingest import processed_flights, raw_flight_rows
 from latewing.sources.tables import read_table
 
 
@@ -40,9 +40,9 @@ def nearest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_day_keys(spark: SparkSession, tables_dir: str, cap: int | None = None, seed: int = 42) -> DataFrame:
     """Distinct airport-day pairs per leg with flight counts."""
-    return weather.airport_day_keys(build_processed_flights(spark, tables_dir), cap, seed)
+    return weather.airport_day_keys(processed_flights(spark, tables_dir), cap, seed)
 
 
 def approx_airport_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate airport-day pairs per leg, to size the weather lookup."""
-    return weather.approx_airport_day_count(build_processed_flights(spark, tables_dir))
+    return weather.approx_airport_day_count(processed_flights(spark, tables_dir))

@@ -122,8 +122,8 @@ def cv_folds(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFram
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int | None = 5000, seed: int = SEED) -> DataFrame:
     """Exactly n processed flights drawn without replacement, reproducibly."""
-    from latewing.plans.ingest import build_processed_flights
-    processed = build_processed_flights(spark, tables_dir)
+    from latewing.plans.ingest import processed_flights
+    processed = processed_flights(spark, tables_dir)
     return ranking.sample_rows(processed, n, seed, identity=ml.ROW_KEY).select(
         "source_file", "line_no", "FL_DATE", "OP_CARRIER", "ORIGIN", "DEST", "is_delayed")
 

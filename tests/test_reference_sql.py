@@ -61,3 +61,29 @@ def test_query_matches_sql(spark, name, query, sql, scale):
 def test_enriched_query_matches_sql(spark, name, query, sql):
     tables = os.path.join(data_root(), "odd")
     assert assert_same_rows(query(spark, tables), sql, tables) > 0
+
+
+def test_approx_airport_day_count_within_five_percent(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    approx = {r.leg: r for r in lookups.approx_airport_day_count(spark, tables).collect()}
+    exact = {r.leg: r["count"] for r in lookups.airport_day_keys(spark, tables).groupBy("leg").count().collect()}
+    n_rows = ingest.cleaned_flights(spark, tables).count()
+    for leg, n in exact.items():
+        assert abs(approx[leg].approx_pairs - n) <= 0.05 * n
+        assert approx[leg].n_rows == n_rows
+
+
+def test_approx_quantiles_rank_bound(spark):
+    tables = os.path.join(data_root(), "odd")
+    enriched = ingest.enriched_flights(spark, tables)
+    got = profiling.approx_numeric_quantiles(spark, tables).collect()
+    for r in got:
+        vals = sorted(v[0] for v in enriched.select(r.column_name).dropna().collect())
+        assert r.n == len(vals)
+        if not vals:
+            assert r.value is None
+            continue
+        lo = sum(1 for v in vals if v < r.value)
+        hi = sum(1 for v in vals if v <= r.value)
+        target = r.p * len(vals)
+        assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
