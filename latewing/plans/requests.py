@@ -48,7 +48,7 @@ def itinerary_features(spark: SparkSession, tables_dir: str, model_uses_weather:
     """Model input columns for each valid request."""
     _, feats = it.request_features(_requests(spark, tables_dir), _dimension(spark, tables_dir),
                                    read_table(spark, tables_dir, "forecast_payloads"), model_uses_weather)
-    return feats.drop("mode", "dep_weather", "dest_weather")
+    return feats.drop("mode", "dep_weather", "dest_weather", "errors")
 
 
 def rule_factors(spark: SparkSession, tables_dir: str, model_uses_weather: bool = True) -> DataFrame:
