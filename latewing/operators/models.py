@@ -176,6 +176,13 @@ def draw_settings(model: str, n_iter: int, seed: int) -> list[dict]:
     return [dict(zip(keys, grid[i])) for i in picks]
 
 
+def effective_params(model: str, params: dict) -> tuple:
+    """The settings the MLlib classifier actually uses (boosting has no leaf cap or L2 term)."""
+    if model == "boosted_trees":
+        return (params["learning_rate"], params["max_depth"], params["min_samples_leaf"])
+    return tuple(sorted(params.items()))
+
+
 def prepared_inputs(train: DataFrame, numeric: list[str]) -> list[str]:
     """Numeric inputs kept after correlation pruning on these rows."""
     return [r["column_name"] for r in prune_correlated(train, numeric) if r["kept"]]
@@ -214,9 +221,15 @@ def random_search_cv(train_folds: DataFrame, numeric: list[str], categorical: li
         scored = clf.transform(enc_held).withColumn("p", vector_to_array(F.col("probability"))[1])
         return sid, k, f1_at(scored, 0.5)
 
-    jobs = [(s, k) for s in range(len(settings)) for k in folds]
+    # Settings that differ only in parameters the classifier ignores are one fit.
+    first_of: dict[tuple, int] = {}
+    for sid, params in enumerate(settings):
+        first_of.setdefault(effective_params(model, params), sid)
+    jobs = [(s, k) for s in sorted(set(first_of.values())) for k in folds]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
+        fitted = {(s, k): f for s, k, f in pool.map(run, jobs)}
+    results = [(sid, k, fitted[(first_of[effective_params(model, params)], k)])
+               for sid, params in enumerate(settings) for k in folds]
     out = []
     for sid, params in enumerate(settings):
         f1s = [f for s, k, f in sorted(results) if s == sid]

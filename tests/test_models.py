@@ -1,5 +1,7 @@
 """Model invariants: the logistic optimum, encoder persistence, bounded probabilities."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -91,3 +93,18 @@ def test_rounds_with_patience():
     assert ml.rounds_with_patience(losses, 20) == 23
     assert ml.rounds_with_patience([3, 2, 1], 20) == 3
     assert ml.rounds_with_patience([3, 2, 1], 20, final=False) is None
+
+
+def test_random_search_records(spark):
+    from latewing.operators import ranking
+    df = _frame(spark, n=400)
+    folds = ranking.fold_assignment(df, "is_delayed", ml.ROW_KEY, 5)
+    res = ml.random_search_cv(folds, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", n_iter=3, seed=42,
+                              parallelism=2)
+    assert [r["setting_id"] for r in res] == [0, 1, 2]
+    assert sum(r["is_best"] for r in res) == 1
+    for r in res:
+        assert len(r["fold_f1"]) == 3 and r["mean_f1"] == pytest.approx(sum(r["fold_f1"]) / 3)
+        assert 1e-4 <= json.loads(r["params"])["C"] <= 1e2
+    best = max(res, key=lambda r: (r["mean_f1"], -r["setting_id"]))
+    assert best["is_best"]
