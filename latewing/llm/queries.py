@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm import line_dedup, sharding, simhash
+from latewing.llm import line_dedup, packing, quality, sharding, simhash, token_counts, toxicity
+from latewing.llm.storage import stored
 from latewing.sources.tables import read_table
 
 SHARDS = 8
+GOOD_QUALITY = 0.7
+TOKEN_LIMIT = 1024
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,3 +40,43 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, tables, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def _fold(doc_id: Column, folds: int) -> Column:
+    return F.crc32(doc_id.cast("string")) % folds
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity score, by a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity_model(docs, read_table(spark, tables, "labels"), _fold(F.col("id"), 5) != 0)
+    scored = docs.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+                         toxicity.toxicity_scores(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality score, by a model that never saw the labels of the held-out quarter."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = quality.train_quality_model(docs, read_table(spark, tables, "labels"), _fold(F.col("id"), 4) != 2)
+    scored = docs.select("doc_id", (_fold(F.col("doc_id"), 4) == 2).alias("held_out"),
+                         quality.quality_scores(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def count_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of TOKEN_LIMIT."""
+    counted = read_table(spark, tables, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_counts(F.col("text"), _tokenizer("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences of 4,096 tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack(stored(pieces, "pieces")).withColumnRenamed("id", "doc_id")
