@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from latewing.llm.storage import stored
+from latewing.llm.transducers import byte_signs
 
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 MOST_WORDS = 200_000
@@ -33,29 +34,25 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.model, self.signs = self.library.model, byte_signs()
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > MOST_WORDS:
-            self.known.clear()
-        new = list(words)
-        for word, got in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, dtype="<u4").tobytes()
+    def _learn(self, word: str) -> bytes:
+        signs = word if word.isascii() else "".join([self.signs[b] for b in word.encode()])
+        ids = self.known[word] = np.array([t.id for t in self.model.tokenize(signs)], dtype="<u4").tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without added begin or end tokens."""
         if any(s in text for s in self.special):
-            return self._ids(text)
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         # Letter by letter, as the library does: a sigma at a word's end has no form of its own.
         plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
         words = PRETOKEN.findall(plain.lower())
-        if new := set(words).difference(self.known):
-            self._learn(new)
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
         known = self.known
-        return b"".join([known[w] for w in words]) if len(known) else b""
+        return b"".join([known.get(w) or self._learn(w) for w in words])
 
 
 @cache
