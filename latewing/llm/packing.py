@@ -38,7 +38,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, word: str) -> bytes:
-        signs = word if word.isascii() else "".join([self.signs[b] for b in word.encode()])
+        signs = word if word.isascii() and word.isprintable() else "".join([self.signs[b] for b in word.encode()])
         ids = self.known[word] = np.array([t.id for t in self.model.tokenize(signs)], dtype="<u4").tobytes()
         return ids
 

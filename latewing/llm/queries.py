@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm import line_dedup, packing, quality, sharding, simhash, token_counts, toxicity
+from latewing.llm import decontamination, line_dedup, packing, quality, sharding, simhash, token_counts, toxicity
 from latewing.llm.storage import stored
 from latewing.sources.tables import read_table
 
@@ -80,3 +80,10 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 4,096 tokens."""
     pieces = packing.token_pieces(read_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
     return packing.pack(stored(pieces, "pieces")).withColumnRenamed("id", "doc_id")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the number of edits between them."""
+    matches = decontamination.benchmark_matches(F.col("text"), read_table(spark, tables, "benchmark"))
+    return (read_table(spark, tables, "documents").select("doc_id", F.explode(matches).alias("match"))
+            .select("doc_id", F.col("match.item_id").cast("long").alias("item_id"), "match.distance"))
