@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm import decontamination, line_dedup, packing, quality, sharding, simhash, token_counts, toxicity
+from latewing.llm import (decontamination, line_dedup, packing, page_text, quality, sharding, simhash, token_counts,
+                          toxicity)
 from latewing.llm.storage import stored
 from latewing.sources.tables import read_table
 
@@ -87,3 +88,10 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     matches = decontamination.benchmark_matches(F.col("text"), read_table(spark, tables, "benchmark"))
     return (read_table(spark, tables, "documents").select("doc_id", F.explode(matches).alias("match"))
             .select("doc_id", F.col("match.item_id").cast("long").alias("item_id"), "match.distance"))
+
+
+def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_main_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
