@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.llm.labelled import fit_logistic, labelled_sample
+from latewing.llm.storage import stored
 
 SLOTS = 1 << 20
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -84,19 +85,20 @@ def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, c: f
     order each pass, until no projected gradient in a pass exceeds ``tolerance``. Row i has the
     value ``scale[slot]`` divided by the row's norm in each of its slots.
     """
-    values = [scale[r] for r in rows]
-    values = [v / n if (n := np.sqrt(v @ v)) > 0 else v for v in values]
+    norms = [float(np.sqrt((scale[r] ** 2).sum())) for r in rows]
     w, duals, rng = np.zeros(len(scale)), np.zeros(len(rows)), np.random.default_rng(seed)
     for _ in range(max_passes):
         worst = 0.0
         for i in rng.permutation(len(rows)):
-            slots, v = rows[i], values[i]
+            if not norms[i]:
+                continue
+            slots = rows[i]
+            v = scale[slots] / norms[i]
             slope = signs[i] * float(w[slots] @ v) - 1
             pull = min(slope, 0.0) if duals[i] == 0 else max(slope, 0.0) if duals[i] == c else slope
             worst = max(worst, abs(pull))
-            norm = float(v @ v)
-            if pull and norm:
-                new = min(max(duals[i] - slope / norm, 0.0), c)
+            if pull:
+                new = min(max(duals[i] - slope, 0.0), c)
                 w[slots] += (new - duals[i]) * signs[i] * v
                 duals[i] = new
         if worst < tolerance:
@@ -104,43 +106,60 @@ def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, c: f
     return w
 
 
-def fit_model(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
-    """Fit on rows of slots and their 0/1 labels; every fifth row only calibrates the scores.
+def class_ratio(good: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Log ratio of each slot's smoothed share among good texts to that among bad ones; 0 where none was seen."""
+    up, down = good + 1.0, seen - good + 1.0
+    return np.where(seen > 0, np.log(up / up.sum()) - np.log(down / down.sum()), 0.0)
+
+
+def fit_model(rows: list[np.ndarray], good: np.ndarray, held: np.ndarray, ratio: np.ndarray) -> QualityModel:
+    """Fit on rows of slots and their 0/1 labels; ``held`` rows only calibrate the scores.
 
     With rows of one class or none, every text gets the smoothed share of good rows.
     """
     share = (good.sum() + 1) / (len(good) + 2)
-    flat = QualityModel(np.zeros((2, SLOTS)), 0.0, float(np.log(share / (1 - share))))
-    if len(good) < 20 or good.min() == good.max():
-        return flat
-    held = np.arange(len(good)) % 5 == 0
-    if good[~held].min() == good[~held].max():
-        return flat
-    fit_rows = [r for r, h in zip(rows, held) if not h]
-    counts = np.ones((2, SLOTS))
-    for r, g in zip(fit_rows, good[~held]):
-        counts[g, r] += 1
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    w = fit_hinge(fit_rows, 2.0 * good[~held] - 1, ratio) * ratio
+    if not all(len(set(part)) == 2 for part in (good[held], good[~held])):
+        return QualityModel(np.zeros((2, SLOTS), dtype=np.float32), 0.0, float(np.log(share / (1 - share))))
+    w = fit_hinge([r for r, h in zip(rows, held) if not h], 2.0 * good[~held] - 1, ratio) * ratio
     model = QualityModel(np.stack([w, ratio ** 2]).astype(np.float32), 1.0, 0.0)
     margins = np.array([model.margin(r) for r, h in zip(rows, held) if h])
     model.slope, model.offset = fit_logistic(np.column_stack([margins, np.ones(len(margins))]), good[held],
-                                 np.array([2.0, 0.0]), 0.1)
+                                             np.array([2.0, 0.0]), 0.1)
     return model
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality",
-                        max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Fit on at most about ``max_rows`` labelled documents; tasks send back n-gram slots, not texts."""
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                        max_rows: int = 20_000, min_texts: int = 3, id_col: str = "doc_id",
+                        text_col: str = "text") -> QualityModel:
+    """Fit on at most about ``max_rows`` labelled documents.
+
+    N-grams are found and counted on the cluster. Those in fewer than ``min_texts`` texts are
+    left out, so what the fit gathers is small: SLOTS bounds the counts, ``max_rows`` the rows.
+    """
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         outlines: dict[str, bytes] = {}
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"].astype(str), "label": rows["label"], "slots": [
-                ngram_slots(t, outlines).astype("<i4").tobytes() for t in rows["text"]]})
+            yield pd.DataFrame({"id": rows["id"].astype(str), "label": rows["label"],
+                                "slots": [ngram_slots(t, outlines) for t in rows["text"]]})
 
     sample = labelled_sample(docs, labels, label, usable, max_rows, id_col, text_col)
-    got = sample.mapInPandas(slots, "id string, label int, slots binary").toPandas().sort_values(["id", "slots"])
-    return fit_model([np.frombuffer(s, "<i4") for s in got["slots"]], got["label"].to_numpy(dtype=int))
+    found = stored(sample.mapInPandas(find, "id string, label int, slots array<int>")
+                   .withColumn("held", F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(5)) == 0), "ngrams")
+    counts = (found.where("not held").select("label", F.explode("slots").alias("slot"))
+              .groupBy("slot").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("seen"))
+              .where(F.col("seen") >= min_texts).toArrow())
+    good, seen = np.zeros(SLOTS), np.zeros(SLOTS)
+    at = counts["slot"].to_numpy()
+    good[at], seen[at] = counts["good"].to_numpy(), counts["seen"].to_numpy()
+    usual = seen > 0
+
+    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(slots=[s[usual[s]].astype("<i4").tobytes() for s in rows["slots"]])
+
+    got = found.mapInPandas(prune, "id string, label int, slots binary, held boolean").toArrow().sort_by("id")
+    return fit_model([np.frombuffer(s.as_py(), "<i4") for s in got["slots"]], got["label"].to_numpy().astype(int),
+                     got["held"].to_numpy().astype(bool), class_ratio(good, seen))
 
 
 def quality_scores(spark: SparkSession, text: Column, model: QualityModel) -> Column:
