@@ -50,18 +50,19 @@ class PassageFinder:
     """Finds items in texts by exact pieces.
 
     An item with a budget of k edits is split into k + 1 pieces; a match leaves one of them
-    untouched. Each exact hit of a piece gives a stretch of text, in which the edit distance is
-    computed. Items are compared as plain words; those without any are never found.
+    untouched, and in the ring of pieces one such piece is followed by one with at most one edit.
+    So after an exact hit, half of the next piece must stand in its place, or one place beside it;
+    then the edit distance is computed in the stretch of text around it. Items are compared as plain words; those without any are never found.
     """
 
     def __init__(self, items: list[tuple[str, str]], edit_share: float) -> None:
         self.items = [(key, words, int(len(words) * edit_share)) for key, text in items if (words := plain_words(text))]
         self.pieces = ahocorasick.Automaton()
-        places: dict[str, list[tuple[int, int]]] = {}
+        places: dict[str, list[tuple[int, int, str, str]]] = {}
         for i, (_, words, budget) in enumerate(self.items):
             cuts = [len(words) * n // (budget + 1) for n in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                places.setdefault(words[a:b], []).append((i, a))
+            for a, b, c in zip(cuts, cuts[1:], [*cuts[2:], cuts[-1]]):  # nothing follows the last piece
+                places.setdefault(words[a:b], []).append((i, a, words[b:(b + c) // 2], words[(b + c) // 2:c]))
         for piece, at in places.items():
             self.pieces.add_word(piece, (len(piece), at))
         if places:
@@ -74,7 +75,11 @@ class PassageFinder:
         words = f" {plain_words(text)} "
         spans: dict[int, list[list[int]]] = {}
         for end, (size, places) in self.pieces.iter(words):
-            for i, offset in places:
+            for i, offset, near, far in places:
+                after = end + 1
+                if not (words.startswith(near, after) or words.startswith(far, after := after + len(near))
+                        or words.startswith(far, after - 1) or words.startswith(far, after + 1)):
+                    continue
                 _, item, budget = self.items[i]
                 begin = end - size + 1 - offset - budget
                 stop = begin + len(item) + 2 * budget
