@@ -11,13 +11,14 @@ KM_TO_MILES = 0.621371
 
 
 def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance in miles between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = F.radians(lat2 - lat1)
-    dlmb = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    c = 2 * F.atan2(F.sqrt(a), F.sqrt(F.greatest(F.lit(0.0), 1 - a)))
-    return F.lit(EARTH_RADIUS_KM) * c * F.lit(KM_TO_MILES)
+    """Great-circle miles between two points given in degrees, from the chord between their unit vectors."""
+    ends = zip(unit_vector(lat1, lon1), unit_vector(lat2, lon2))
+    return chord_miles(F.sqrt(sum(((a - b) * (a - b) for a, b in ends), F.lit(0.0))))
+
+
+def chord_miles(chord: Column) -> Column:
+    """Miles along the earth between two unit vectors whose straight distance is ``chord``."""
+    return F.asin(F.least(chord / 2, F.lit(1.0))) * F.lit(2 * EARTH_RADIUS_KM * KM_TO_MILES)
 
 
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:

@@ -20,15 +20,20 @@ DELAY_THRESHOLD_MINUTES = 15.0
 
 
 
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text to double; empty, non-numeric, ``NaN`` or ``NA`` give NULL."""
-    v = _col(c).cast("string").try_cast("double")
-    return F.nanvl(v, F.lit(None).cast("double"))
+    """Text to double; empty, non-numeric, ``NaN`` or ``NA`` give NULL.
+
+    The text must be a plain decimal number: a cast alone would also take type suffixes like ``12d``.
+    """
+    v = _col(c).cast("string")
+    return F.when(v.rlike(PLAIN_NUMBER), v.try_cast("double"))
 
 
 def flag_is_zero(c: str | Column) -> Column:

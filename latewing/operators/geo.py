@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.geo import haversine_miles, unit_vector
+from latewing.functions.geo import chord_miles, haversine_miles, unit_vector
 from latewing.functions.parsing import normalize_code
-from latewing.operators.joins import small_side
+from latewing.session import cut_lineage
 
 AIRPORT_COLUMNS = ("airport_id", "iata_code", "iso_country", "latitude_deg", "longitude_deg")
 
@@ -55,7 +55,7 @@ def join_airport_coords(flights: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The dimension is unique per code, so the row count never changes.
     """
-    dim = small_side(dimension.select("iata_code", "latitude_deg", "longitude_deg"))
+    dim = dimension.select("iata_code", "latitude_deg", "longitude_deg")
     o = dim.select(F.col("iata_code").alias("_o_code"), F.col("latitude_deg").alias("origin_lat"),
                    F.col("longitude_deg").alias("origin_lon"))
     d = dim.select(F.col("iata_code").alias("_d_code"), F.col("latitude_deg").alias("dest_lat"),
@@ -70,7 +70,7 @@ def route_miles(pairs: DataFrame, dimension: DataFrame, origin: str = "ORIGIN",
 
     NULL when a code is NULL, blank or unknown, or both codes are equal.
     """
-    dim = small_side(dimension.select("iata_code", "latitude_deg", "longitude_deg"))
+    dim = dimension.select("iata_code", "latitude_deg", "longitude_deg")
     o = dim.select(F.col("iata_code").alias("_oc"), F.col("latitude_deg").alias("_olat"),
                    F.col("longitude_deg").alias("_olon"))
     d = dim.select(F.col("iata_code").alias("_dc"), F.col("latitude_deg").alias("_dlat"),
@@ -149,13 +149,13 @@ def nearest_station(points: DataFrame, stations: DataFrame, keys: list[str],
         grid = sts.select("station_id", "_slat", "_slon", "_sx", "_sy", "_sz",
                           *[c.alias(f"_k{i}") for i, c in enumerate(_cells(sts, "_sx", "_sy", "_sz", size))])
         cand = probe.join(grid, ["_k0", "_k1", "_k2"])
-        miles = haversine_miles(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
         chord = F.sqrt(F.pow(F.col("_px") - F.col("_sx"), 2) + F.pow(F.col("_py") - F.col("_sy"), 2)
                        + F.pow(F.col("_pz") - F.col("_sz"), 2))
-        best = (cand.select(*keys, F.struct(miles.alias("miles"), F.col("station_id"),
+        best = (cand.select(*keys, F.struct(chord_miles(chord).alias("miles"), F.col("station_id"),
                                             chord.alias("chord")).alias("_b"))
                 .groupBy(*keys).agg(F.min("_b").alias("_b")))
-        done = best if final else best.filter(F.col("_b.chord") <= F.lit(size))
+        # Stored, so that later rounds don't repeat the search.
+        done = cut_lineage(best if final else best.filter(F.col("_b.chord") <= F.lit(size)))
         resolved_parts.append(done.select(*keys, F.col("_b.station_id").alias("station_id"),
                                           F.col("_b.miles").alias("miles")))
         if final:

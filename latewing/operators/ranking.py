@@ -113,9 +113,9 @@ def label_by_rank_cuts(df: DataFrame, identity: list[str], seed: int,
                  .select("_row", F.col("_p.li").alias("_li"), F.col("_p.k").alias("_k")))
         chunks = (split.select("*", F.explode(F.sequence(
                       F.lit(0).cast("bigint"), F.ceil(F.col("_k") / _COPY_CHUNK) - 1)).alias("_ci"))
-                  .select("_row", "_li", F.least(F.lit(_COPY_CHUNK).cast("bigint"),
+                  .select("_row", "_li", "_ci", F.least(F.lit(_COPY_CHUNK).cast("bigint"),
                                                  F.col("_k") - F.col("_ci") * _COPY_CHUNK).alias("_m")))
-        copies = (chunks.repartition(F.col("_row"), F.col("_m"))
+        copies = (chunks.repartition(F.col("_row"), F.col("_ci"))
                   .select("_row", "_li", F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))).alias("_x")))
         exploded = copies.select(*[F.col(f"_row.{c}").alias(c) for c in out_cols],
                                  F.element_at(lab_arr, F.col("_li") + 1).alias(label_col))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.operators.geo import nearest_station
-from latewing.operators.joins import small_side
 from latewing.operators.ranking import label_by_rank_cuts
 
 WEATHER_MEASURES = ("tmax", "tmin", "prcp", "wspd")
@@ -89,7 +88,7 @@ def airport_day_weather(processed: DataFrame, nearest: DataFrame, station_days:
     days = (processed.filter(F.col(code).isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull())
             .select(F.col(code).alias("airport"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), "FL_DATE")
             .distinct())
-    with_station = days.join(small_side(nearest.select("airport", "_lat", "_lon", "station_id")),
+    with_station = days.join(nearest.select("airport", "_lat", "_lon", "station_id"),
                              ["airport", "_lat", "_lon"])
     obs = station_days.select("station_id", F.col("obs_date").alias("FL_DATE"),
                               *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES])
@@ -116,7 +115,6 @@ def enrich_flights_weather(processed: DataFrame, weather: DataFrame) -> DataFram
         w = weather.filter(F.col("leg") == leg).select(
             F.col("airport").alias(f"_{leg}_code"), F.col("FL_DATE").alias(f"_{leg}_date"),
             *[F.col(m).alias(prefix + m) for m in WEATHER_MEASURES])
-        w = small_side(w)
         out = (out.join(w, (F.col(code) == F.col(f"_{leg}_code")) & (F.col("FL_DATE") == F.col(f"_{leg}_date")),
                         "left").drop(f"_{leg}_code", f"_{leg}_date"))
     return out

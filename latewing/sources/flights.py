@@ -8,7 +8,7 @@ styles never misaligns columns.
 
 from __future__ import annotations
 
-import re
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,56 +16,49 @@ from pyspark.sql import types as T
 
 from latewing.sources.tables import read_table
 
-# Header aliases, matched case-insensitively, each applied only when its
-# canonical name is not already present; earlier aliases win.
-HEADER_ALIASES = (
-    ("flightdate", "FL_DATE"),
-    ("reporting_airline", "OP_CARRIER"),
-    ("iata_code_reporting_airline", "OP_CARRIER"),
-    ("iata_code_marketing_airline", "OP_CARRIER"),
-    ("origin", "ORIGIN"),
-    ("dest", "DEST"),
-    ("crsdeptime", "CRS_DEP_TIME"),
-    ("arrdelay", "ARR_DELAY"),
-    ("cancelled", "CANCELLED"),
-    ("diverted", "DIVERTED"),
-    ("distance", "DISTANCE"),
-)
-
-# Columns every flight source must provide after normalisation.
-REQUIRED_COLUMNS = (
-    "FL_DATE", "OP_CARRIER", "ORIGIN", "DEST", "CRS_DEP_TIME",
-    "ARR_DELAY", "CANCELLED", "DIVERTED", "DISTANCE",
-)
+# The headers that can supply each column a flight source must have, best first, in any case.
+ACCEPTED_HEADERS = {
+    "FL_DATE": ("FL_DATE", "FlightDate"),
+    "OP_CARRIER": ("OP_CARRIER", "Reporting_Airline", "IATA_Code_Reporting_Airline", "IATA_Code_Marketing_Airline"),
+    "ORIGIN": ("ORIGIN",),
+    "DEST": ("DEST",),
+    "CRS_DEP_TIME": ("CRS_DEP_TIME", "CRSDepTime"),
+    "ARR_DELAY": ("ARR_DELAY", "ArrDelay"),
+    "CANCELLED": ("CANCELLED",),
+    "DIVERTED": ("DIVERTED",),
+    "DISTANCE": ("DISTANCE",),
+}
+REQUIRED_COLUMNS = tuple(ACCEPTED_HEADERS)
 
 # Columns that identify a raw line; they are never text-cast.
 LINE_KEY = ("source_file", "line_no")
 
 
 def normalized_names(columns: list[str]) -> list[str]:
-    """Names after trimming, white space to ``_`` and alias resolution.
+    """Names after trimming, with white space as ``_`` and the best header for each flight column renamed.
 
-    Names that collide case-insensitively with an earlier one get a numeric
-    suffix, because Spark resolves column names without regard to case.
+    Spark resolves names without regard to case, so a name that is already taken gets a number.
     """
-    names = [re.sub(r"\s+", "_", c.strip()) for c in columns]
-    lower_first = {}
-    for i, n in enumerate(names):
-        lower_first.setdefault(n.lower(), i)
-    for alias, canonical in HEADER_ALIASES:
-        if alias in lower_first and canonical not in names:
-            names[lower_first[alias]] = canonical
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        key = n.lower()
-        if key in seen:
-            seen[key] += 1
-            n = f"{n}_{seen[key]}"
-        else:
-            seen[key] = 0
-        out.append(n)
-    return out
+    bare = ["_".join(c.split()) for c in columns]
+    places: dict[str, int] = {}
+    for i, name in enumerate(bare):
+        if name not in REQUIRED_COLUMNS:
+            places.setdefault(name.lower(), i)
+    places.update({name.lower(): i for i, name in reversed(list(enumerate(bare))) if name in REQUIRED_COLUMNS})
+    chosen = {}
+    for column, headers in ACCEPTED_HEADERS.items():
+        source = next((places[h.lower()] for h in headers if h.lower() in places), None)
+        if source is not None:
+            chosen[source] = column
+    taken = {c.lower() for c in chosen.values()}
+    names = []
+    for i, name in enumerate(bare):
+        if i not in chosen:
+            free = (f"{name}_{n}" if n else name for n in itertools.count())
+            name = next(f for f in free if f.lower() not in taken)
+            taken.add(name.lower())
+        names.append(chosen.get(i, name))
+    return names
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -74,10 +67,11 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
-    """Fail, naming the missing ones, unless all required columns exist."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"Missing columns {missing}. Columns present: {df.columns[:60]}")
+    """``df`` itself, or an error that says which headers would supply each absent column."""
+    absent = sorted(set(required).difference(df.columns))
+    if absent:
+        wanted = "; ".join(f"{c} (from {' or '.join(ACCEPTED_HEADERS.get(c, (c,)))})" for c in absent)
+        raise ValueError(f"flight source lacks {wanted}")
     return df
 
 
