@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ WINDOW = 32
 LANES, STEPS = 4096, 512
 LEVELS = 1001
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 128, 5
+GROUP_CHARS = 4_000_000
 MIN_REIGN = 8  # places for which a window must be the most improbable one around
 
 _shares = np.arange(1, WINDOW + 1) / WINDOW
@@ -52,6 +53,19 @@ def window_entropies(data: np.ndarray) -> np.ndarray:
     return np.clip(out[:n], 0, LEVELS - 1)
 
 
+def _grouped(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in order, in groups that end once they hold GROUP_CHARS, so that long texts need little memory."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes in one array, each long enough for a window, and where each begins."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
@@ -64,9 +78,10 @@ def entropy_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(LEVELS, dtype=np.int64)
         for rows in batches:
-            data, _ = _joined(rows["text"])
-            if len(data):
-                seen += np.bincount(window_entropies(data), minlength=LEVELS)
+            for group in _grouped(rows["text"]):
+                data, _ = _joined(group)
+                if len(data):
+                    seen += np.bincount(window_entropies(data), minlength=LEVELS)
         yield pd.DataFrame({"level": np.flatnonzero(seen), "n": seen[seen > 0]})
 
     counted = (docs.select(F.col(f"`{text_col}`").alias("text")).mapInPandas(count, "level int, n long")
@@ -100,14 +115,22 @@ def digest(data: bytes, ranks: np.ndarray) -> str:
     return b64encode(np.packbits(filters, axis=1).tobytes()).decode()
 
 
-def digests(text: Column, rarity: np.ndarray) -> Column:
+def text_digests(texts: Iterable[str | None], rarity: np.ndarray) -> list[str]:
     """The digest of each whole text. Null and empty texts have an empty one, equal texts equal ones."""
+    out = []
+    for group in _grouped(texts):
+        data, starts = _joined(group)
+        levels = window_entropies(data) if len(data) else data
+        out += [digest(data[a:b].tobytes(), rarity[levels[a:b - WINDOW + 1]]) if b > a else ""
+                for a, b in zip(starts.tolist(), starts[1:].tolist())]
+    return out
+
+
+def digests(text: Column, rarity: np.ndarray) -> Column:
+    """``text_digests`` of a column."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            data, starts = _joined(texts)
-            ranks = rarity[window_entropies(data)] if len(data) else data
-            yield pd.Series([digest(data[a:b].tobytes(), ranks[a:b - WINDOW + 1]) if b > a else ""
-                             for a, b in zip(starts.tolist(), starts[1:].tolist())], dtype=object)
+            yield pd.Series(text_digests(texts, rarity), dtype=object)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(run, "string")(text)
