@@ -8,8 +8,13 @@ from latewing.operators import clean as clean_ops
 from latewing.operators import geo, weather
 from latewing.session import cut_lineage, table_path
 from latewing.sources.flights import scan_flight_tables
+from latewing.sources.sinks import read_csv_table, write_table
 from latewing.sources.tables import read_table
 
+# The columns of the stored flights that profiles read, with their types.
+PROFILED_COLUMNS = {"dep_hour": "double", "month": "int", "day_of_week": "int", "DISTANCE": "double",
+                    "OP_CARRIER": "string", "is_delayed": "int", "w_tmax": "double", "w_prcp": "double"}
+
 
 def raw_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both raw flight sources, headers normalised, unioned by name, all text."""
@@ -85,3 +90,14 @@ def build_enriched_flights(spark: SparkSession, tables_dir: str, output: str | N
     out = output or table_path(spark, "processed_flights_weather", tables_dir)
     enriched_flights(spark, tables_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def scan_processed_flights(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store flights and their weather tables as gzip CSV, overwriting, and read the profiled columns back."""
+    out = output or table_path(spark, "exchange", tables_dir)
+    processed = materialized_processed_flights(spark, tables_dir)
+    found = cut_lineage(airport_weather(spark, tables_dir, processed))
+    for leg in weather.LEGS:
+        write_table(found.filter(found["leg"] == leg), f"{out}/weather_{leg}", "csv")
+    write_table(weather.enrich_flights_weather(processed, found), f"{out}/flights", "csv")
+    return read_csv_table(spark, f"{out}/flights", PROFILED_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewing.operators import patterns
 from latewing.operators import profile as prof
 from latewing.operators import weather
 from latewing.plans.ingest import cleaned_flights, enriched_flights
@@ -96,3 +97,23 @@ def profile_flights(spark: SparkSession, tables_dir: str, output: str | None = N
         df.coalesce(1).write.mode("overwrite").parquet(path)
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "report string, path string, n_rows bigint")
+
+
+def delay_rate_by_route_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per route and month, beside the route's overall share."""
+    return patterns.delay_rate_by_route_month(cleaned_flights(spark, tables_dir))
+
+
+def carrier_hour_delay_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per carrier and scheduled departure hour."""
+    return patterns.carrier_hour_delay_matrix(cleaned_flights(spark, tables_dir))
+
+
+def weather_delay_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share by rain and wind at the origin, against dry, calm days."""
+    return patterns.weather_delay_lift(enriched_flights(spark, tables_dir))
+
+
+def delay_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share by hour, apart for airports that already ran late that day."""
+    return patterns.delay_carryover(cleaned_flights(spark, tables_dir))

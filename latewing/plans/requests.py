@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewing.operators import geo
+from latewing.operators import drift, geo
 from latewing.operators import itinerary as it
+from latewing.plans.ingest import enriched_flights
 from latewing.sources import forecasts
 from latewing.sources.tables import read_table
 
@@ -56,3 +57,8 @@ def rule_factors(spark: SparkSession, tables_dir: str, model_uses_weather: bool
     _, feats = it.request_features(_requests(spark, tables_dir), _dimension(spark, tables_dir),
                                    read_table(spark, tables_dir, "forecast_payloads"), model_uses_weather)
     return it.rule_factors(feats)
+
+
+def input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far trip requests differ from past flights, per model input."""
+    return drift.input_drift(enriched_flights(spark, tables_dir), itinerary_features(spark, tables_dir))

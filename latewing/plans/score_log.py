@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewing.operators import calibration
 from latewing.operators import evaluate as ev
+from latewing.plans.requests import itinerary_features
 from latewing.sources.tables import read_table
 
 
@@ -52,3 +54,18 @@ def expected_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice level of each logged score from fixed cut-offs."""
     return _log(spark, tables_dir).select("log_id", ev.recommendation_level(F.col("p")).alias("advice"))
+
+
+def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model's scores rank late flights above on-time ones."""
+    return calibration.ranking_quality(_log(spark, tables_dir))
+
+
+def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late share behind each model's logged scores."""
+    return calibration.calibrate_probabilities(_log(spark, tables_dir))
+
+
+def error_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed delays and false alarms by carrier, departure hour and rain."""
+    return calibration.error_analysis(_log(spark, tables_dir), itinerary_features(spark, tables_dir))

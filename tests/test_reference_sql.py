@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from latewing.operators import clean, evaluate, geo, itinerary, profile, weather
+from latewing.operators import calibration, clean, evaluate, geo, itinerary, patterns, profile, weather
 from latewing.plans import ingest, lookups, profiling, requests, score_log
 from latewing.sources import forecasts
 from tests.conftest import data_root
@@ -19,6 +19,10 @@ CASES = [
     ("peak_delay_hour", profiling.peak_delay_hour, profile.PEAK_DELAY_HOUR_SQL),
     ("top_carriers", profiling.top_carriers, profile.TOP_CARRIERS_SQL),
     ("sort_by_time", profiling.sort_by_time, profile.SORT_BY_TIME_SQL),
+    ("delay_rate_by_route_month", profiling.delay_rate_by_route_month, patterns.DELAY_RATE_BY_ROUTE_MONTH_SQL),
+    ("carrier_hour_delay_matrix", profiling.carrier_hour_delay_matrix, patterns.CARRIER_HOUR_DELAY_MATRIX_SQL),
+    ("delay_carryover", profiling.delay_carryover, patterns.DELAY_CARRYOVER_SQL),
+    ("ranking_quality", score_log.ranking_quality, calibration.RANKING_QUALITY_SQL),
     ("scan_airports", lookups.scan_airports, geo.SCAN_AIRPORTS_SQL),
     ("airport_dimension", lookups.airport_dimension, geo.AIRPORT_DIMENSION_SQL),
     ("route_distance", lookups.route_distance, geo.ROUTE_DISTANCE_SQL),
@@ -42,6 +46,7 @@ ENRICHED_CASES = [
     ("enrich_flights_weather", ingest.build_enriched_flights, weather.ENRICH_FLIGHTS_WEATHER_SQL),
     ("airport_day_keys", lookups.airport_day_keys, weather.AIRPORT_DAY_KEYS_SQL),
     ("weather_coverage", profiling.weather_coverage, weather.WEATHER_COVERAGE_SQL),
+    ("weather_delay_lift", profiling.weather_delay_lift, patterns.WEATHER_DELAY_LIFT_SQL),
     ("numeric_summary", profiling.numeric_summary, profile.NUMERIC_SUMMARY_SQL),
     ("correlation_matrix", profiling.correlation_matrix, profile.CORRELATION_MATRIX_SQL),
     ("iqr_outliers", profiling.iqr_outliers, profile.IQR_OUTLIERS_SQL),
