@@ -235,12 +235,15 @@ def sort_by_time(flights: DataFrame, order_candidates=("FL_DATE", "DEP_TIME", "A
     row counts turned into offsets over a table of one row per task, so no
     window ever sees more than one sorted partition. The sorted rows are
     checkpointed first, so counts and positions read the same partitions.
+    Copies of a row are told apart by where they were read, so that the sort
+    can deal a row that is repeated very often over several tasks.
     """
     from latewing.session import cut_lineage
 
     keys = [c for c in order_candidates if c in flights.columns][:1]
     order = [F.asc_nulls_last(k) for k in keys] + [F.asc_nulls_last(c) for c in tie_columns]
-    sorted_rows = cut_lineage(flights.orderBy(*order).select(
+    placed = flights.withColumn("_read_at", F.monotonically_increasing_id())
+    sorted_rows = cut_lineage(placed.orderBy(*order, "_read_at").drop("_read_at").select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid")))
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -247,7 +247,7 @@ def train_evaluate(spark: SparkSession, tables_dir: str, model: str, tune: bool
     if model == "random_forest":
         imp = ml.slot_importances(fitted)
         reports.update(_forest_reports(spark, root, imp, train, test, numeric, categorical, row["f1"], top_k, seed))
-    bundles.save_bundle(spark, root, model_id, fitted, kept, categorical, row, best_params, threshold)
+    bundles.save_bundle(spark, root, model_id, fitted, kept, categorical, row, best_params, threshold, scored_test)
     reports["comparison"] = _write_comparison(spark, root)
     return {"row": row, "reports": reports, "bundle": f"{root}/{model_id}"}
 

@@ -11,7 +11,6 @@ from latewing.operators import itinerary as it
 from latewing.functions.parsing import parse_number
 from latewing.sources.flights import normalized_names
 from latewing.sources.forecasts import decode_forecasts
-from latewing.sources.forecasts import decode_forecasts
 
 RAW_SCHEMA = ("source_file string, line_no bigint, FL_DATE string, OP_CARRIER string, ORIGIN string, DEST string, "
               "CRS_DEP_TIME string, ARR_DELAY string, CANCELLED string, DIVERTED string, DISTANCE string")
