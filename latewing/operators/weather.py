@@ -3,8 +3,8 @@
 The lookup is reduced before it meets any flight row: distinct (airport, day)
 keys per leg, the nearest station once per airport, then one join to station
 days. Only the finished weather table, one row per (airport, day), is joined
-back to flights, by a size-checked broadcast or a shuffle join that adaptive
-execution splits when one airport-day is hot.
+back to flights: broadcast where Spark measures it as small, else by a shuffle
+join that adaptive execution splits when one airport-day is hot.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewing.session import cut_lineage
 from latewing.operators.geo import nearest_station
 from latewing.operators.ranking import label_by_rank_cuts
 
@@ -66,8 +67,6 @@ def airport_points(processed: DataFrame) -> DataFrame:
     It is checkpointed, so the nearest-station search that reads it several
     times never re-reads flight rows.
     """
-    from latewing.session import cut_lineage
-
     parts = [processed.select(F.col(code).alias("airport"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
              for code, lat, lon, _ in LEGS.values()]
     pts = (parts[0].unionByName(parts[1])
@@ -98,8 +97,7 @@ def airport_day_weather(processed: DataFrame, nearest: DataFrame, station_days:
 
 def build_airport_weather(processed: DataFrame, stations: DataFrame, station_days: DataFrame) -> DataFrame:
     """Both legs' airport-day weather in one table keyed by (leg, airport, FL_DATE)."""
-    nearest = nearest_station(airport_points(processed), stations, ["airport", "_lat", "_lon"], "_lat", "_lon")
-    nearest = nearest.cache()
+    nearest = cut_lineage(nearest_station(airport_points(processed), stations, ["airport", "_lat", "_lon"], "_lat", "_lon"))
     return (airport_day_weather(processed, nearest, station_days, "origin")
             .unionByName(airport_day_weather(processed, nearest, station_days, "dest")))
 

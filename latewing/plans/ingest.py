@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewing.operators import clean as clean_ops
 from latewing.operators import geo, weather
-from latewing.session import cut_lineage, table_path
+from latewing.session import cut_lineage, scratch_path, table_path
 from latewing.sources.flights import scan_flight_tables
 from latewing.sources.sinks import read_csv_table, write_table
 from latewing.sources.tables import read_table
@@ -75,14 +75,17 @@ def build_airport_weather(spark: SparkSession, tables_dir: str, output: str | No
 
 
 def materialized_processed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed flights checkpointed once, as the input of several weather steps."""
-    return cut_lineage(processed_flights(spark, tables_dir))
+    """Processed flights written once as Parquet, so that each later step loads just the columns it needs."""
+    processed = processed_flights(spark, tables_dir)
+    path = scratch_path(spark, "processed_flights")
+    processed.write.parquet(path)
+    return spark.read.schema(processed.schema).parquet(path)
 
 
 def enriched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed flights (checkpointed once) with origin and destination daily weather."""
+    """Processed flights with origin and destination daily weather, which is computed once."""
     processed = materialized_processed_flights(spark, tables_dir)
-    return weather.enrich_flights_weather(processed, airport_weather(spark, tables_dir, processed))
+    return weather.enrich_flights_weather(processed, cut_lineage(airport_weather(spark, tables_dir, processed)))
 
 
 def build_enriched_flights(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
