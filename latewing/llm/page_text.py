@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
@@ -33,13 +34,18 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 # An opening tag on the left ends open elements on the right, up to the nearest container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table article section main body div nav aside".split())
-NOT_CONTENT = re.compile(
-    r"(?:^|/)(?:nav|footer|header|aside|form|head|menu|dialog|figcaption\.ad)\b"
-    r"|(?:[.-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|sidebar|widget|menu|nav\w*|breadcrumbs?|pagination|footer|header|masthead|comments?|replies|respond|discussion"
-    r"|share|sharing|social|related|recommend\w*|login|search)(?![a-z])")
-HEADING_IN_ARTICLE = re.compile(r"/(?:article|main)\b.*/header[^/]*/h[1-6][^/]*$")
-CONTENT = re.compile(r"(?:^|/)(?:article|main|[^/]*\.(?:main|article|post-content|entry-content))\b")
+IN_HEAD = frozenset("title style script noscript template".split())
+# Elements, and words in the names of classes, ids and roles, that mark text beside the main text.
+BESIDE = frozenset("nav footer header aside menu dialog head".split())
+BESIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+    r"|sidebar|widgets?|menu|nav\w*|breadcrumbs?|pagination|footer|header|masthead|comments?|replies|respond|discussion"
+    r"|share|sharing|social|related|recommend\w*|login|search")
+# Words that may stand beside those in a name. Others change its meaning, as in "has-sidebar" or "category-search".
+PLACE_WORDS = frozenset("area article articles bar block body bottom box button buttons container content entry form global group "
+                        "icons inner left links list main message page post posts primary right secondary section site "
+                        "text top wrap wrapper".split())
+CONTENT_NAMES = frozenset("article main post-content entry-content".split())
 LONGEST_GROUP = 6
 
 
@@ -51,6 +57,8 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
         nonlocal linked
         if text:
             if joined := " ".join(html.unescape("".join(text)).split()):
+                if path and path[-1].partition(".")[0] == "head":  # text ends a head that was left open
+                    path.pop()
                 blocks.append(("/".join(path), joined, min(linked, len(joined))))
             text.clear()
             linked = 0
@@ -71,6 +79,8 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
         if tag in EMPTY:
             continue
         names = [p.partition(".")[0] for p in path]
+        if "head" in names and not slash and (tag == "body" or names[-1] == "head" and tag not in IN_HEAD):
+            del path[names.index("head"):], names[names.index("head"):]
         if slash:
             if tag in names:
                 del path[len(names) - 1 - names[::-1].index(tag):]
@@ -99,6 +109,39 @@ def _place(tag: str, attributes: str) -> str:
     return ".".join([tag, *words])
 
 
+def _marked(names: list[str], but: str = "") -> bool:
+    """Whether one of ``names`` as a whole stands for text beside the main text; the word ``but`` doesn't count."""
+    for name in names:
+        words = [w for w in re.split(r"[-_]+", name) if w and w != but]
+        marks = [w for w in words if BESIDE_WORD.fullmatch(w)]
+        if marks and all(w in marks or w in PLACE_WORDS for w in words):
+            return True
+    return False
+
+
+@lru_cache(100_000)
+def standing(place: str) -> int:
+    """How the elements around a block speak for main text.
+
+    3: inside a content element (article, main or a class named so). 2: elsewhere in the body. 1: in a form, or in a
+    content element below a class for comments, notices and the like; such text counts if there is no other.
+    0: beside the main text. Classes of html, body and the content element describe the page, so they aren't asked.
+    """
+    elements = [e.split(".") for e in place.split("/")]
+    top = max((i + 1 for i, e in enumerate(elements) if e[0] in ("html", "body")), default=0)
+    elements = elements[top:]
+    content = next((i for i, e in enumerate(elements) if e[0] in ("article", "main") or CONTENT_NAMES.intersection(e[1:])), None)
+    around, inside = (elements, []) if content is None else (elements[:content], elements[content + 1:])
+    # An article's header holds its title.
+    but = "header" if inside and re.fullmatch("h[1-6]", inside[-1][0]) else ""
+    if any(e[0] in BESIDE for e in around) or any(e[0] in BESIDE and e[0] != but or _marked(e[1:], but) for e in inside):
+        return 0
+    below_mark = any(_marked(e[1:]) for e in around)
+    if content is None:
+        return 0 if below_mark else 1 if any(e[0] == "form" for e in around) else 2
+    return 1 if below_mark or any(e[0] == "form" for e in inside) else 3
+
+
 # A part of a wrapper: places, fixed text's hash or None, optional, repeated, characters, characters inside links.
 Part = list
 
@@ -151,9 +194,8 @@ def content_places(wrapper: list[Part], pages: int) -> list[str]:
     comments and the like. If a host has no such element, all other slots count that aren't
     mostly links and whose text isn't the same on three pages or more.
     """
-    usable = [(place, part) for part in wrapper for place in part[0]
-              if not NOT_CONTENT.search(place) or HEADING_IN_ARTICLE.search(place)]
-    inside = {place for place, _ in usable if CONTENT.search(place)}
+    usable = [(place, part) for part in wrapper for place in part[0] if standing(place)]
+    inside = {place for place, _ in usable if standing(place) == 3}
     return sorted(inside or {place for place, p in usable if 2 * p[5] < p[4] and (p[1] is None or pages < 3)})
 
 

@@ -183,6 +183,18 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def main_texts(spark, pages, host="https://c.example"):
+    rows = spark.createDataFrame([(i, f"{host}/{i}", p) for i, p in enumerate(pages)], "id long, url string, html string")
+    return [r.main_text for r in page_text.extract_main_text(rows).orderBy("id").collect()]
+
+
+def test_classes_that_describe_the_page_exclude_nothing(spark):
+    pages = ["<html class='cookies-enabled'><head><title>t</title><body class='has-sidebar search'><article class='category-search'>"
+             f"<header class='entry-header'><h1>Title {i}</h1></header><p>Text {i}</p><div class='share-buttons'>Send</div></article>"
+             "<div class='comments-area'><article><p>Nice!</p></article></div>" for i in range(4)]
+    assert main_texts(spark, pages) == [f"Title {i}\nText {i}" for i in range(4)]
+
+
 def test_wrappers_mark_slots_options_and_repeats():
     a = page_text.page_parts([("p", "same", 0), ("li", "x", 1), ("li", "y", 1), ("h", "one", 0)])
     b = page_text.page_parts([("p", "same", 0), ("li", "z", 1), ("q", "more", 0), ("h", "two", 0)])
