@@ -187,16 +187,11 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
     return folded
 
 
-def content_places(wrapper: list[Part], pages: int) -> list[str]:
-    """The places of a wrapper that hold the main text.
-
-    These are the slots inside article or main elements, without those marked as menus, notices,
-    comments and the like. If a host has no such element, all other slots count that aren't
-    mostly links and whose text isn't the same on three pages or more.
-    """
-    usable = [(place, part) for part in wrapper for place in part[0] if standing(place)]
-    inside = {place for place, _ in usable if standing(place) == 3}
-    return sorted(inside or {place for place, p in usable if 2 * p[5] < p[4] and (p[1] is None or pages < 3)})
+def fixed_places(wrapper: list[Part], pages: int) -> list[str]:
+    """The places of a wrapper that are no slots: mostly links, or the same text on three pages or more."""
+    slots = {place for places, text, _, _, size, linked, *_ in wrapper for place in places
+             if 2 * linked < size and (text is None or pages < 3)}
+    return sorted({place for part in wrapper for place in part[0]} - slots)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -231,9 +226,17 @@ def _rows(found: dict[str, tuple[int, list[Part]]]) -> pd.DataFrame:
     return pd.DataFrame([(h, n, json.dumps(w)) for h, (n, w) in found.items()], columns=["host", "pages", "wrapper"])
 
 
-def main_text(page: str | None, places: frozenset[str]) -> str:
-    """The page's blocks at ``places``, one a line."""
-    return "\n".join(text for place, text, _ in text_blocks(page) if place in places)
+def main_text(page: str | None, fixed: frozenset[str]) -> str:
+    """The page's main text, one block a line.
+
+    If the page has text in content elements, that is its main text, else the slots of its host's wrapper,
+    which are all places but the ``fixed`` ones. Each page is judged by itself, as a host may use several templates.
+    """
+    found: dict[int, list[str]] = {}
+    for place, text, _ in text_blocks(page):
+        if (level := standing(place)) == 3 or level and place not in fixed:
+            found.setdefault(level, []).append(text)
+    return "\n".join(found[max(found)]) if found else ""
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "main_text") -> DataFrame:
@@ -246,21 +249,21 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url_col}`"), r"^\s*[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct(*cols).alias("row"), host.alias("host"), F.col(f"`{html_col}`").alias("html"))
 
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:
-            yield pd.DataFrame({"host2": found["host"], "places": [
-                json.dumps(content_places(json.loads(w), n)) for w, n in zip(found["wrapper"], found["pages"])]})
+            yield pd.DataFrame({"host2": found["host"], "fixed": [
+                json.dumps(fixed_places(json.loads(w), n)) for w, n in zip(found["wrapper"], found["pages"])]})
 
-    known = stored(infer_wrappers(rows).mapInPandas(places, "host2 string, places string"), "wrappers")
+    known = stored(infer_wrappers(rows).mapInPandas(fixed, "host2 string, fixed string"), "wrappers")
 
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         parsed: dict[str | None, frozenset[str]] = {None: frozenset()}
-        for texts, wanted in batches:
-            for w in set(wanted) - parsed.keys():
+        for texts, known_fixed in batches:
+            for w in set(known_fixed) - parsed.keys():
                 parsed[w] = frozenset(json.loads(w))
-            yield pd.Series([main_text(t, parsed[w]) for t, w in zip(texts, wanted)], dtype=object)
+            yield pd.Series([main_text(t, parsed[w]) for t, w in zip(texts, known_fixed)], dtype=object)
 
     read.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    text = F.pandas_udf(read, "string")("html", "places")
+    text = F.pandas_udf(read, "string")("html", "fixed")
     joined = rows.join(known, F.col("host") == F.col("host2"), "left").select("row", text.alias("text"))
     return joined.select(*[F.col("row")[c].alias(c) for c in pages.columns if c != out_col], F.col("text").alias(out_col))

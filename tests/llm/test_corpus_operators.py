@@ -195,6 +195,12 @@ def test_classes_that_describe_the_page_exclude_nothing(spark):
     assert main_texts(spark, pages) == [f"Title {i}\nText {i}" for i in range(4)]
 
 
+def test_pages_of_one_host_may_differ_in_template(spark):
+    pages = [f"<body><article><p>Article {i}</p></article>" for i in range(3)]
+    pages += [f"<body><div><p>Older page {i}</p></div><form><p>Mail {i}</p></form>" for i in range(3)]
+    assert main_texts(spark, pages) == [*(f"Article {i}" for i in range(3)), *(f"Older page {i}" for i in range(3))]
+
+
 def test_wrappers_mark_slots_options_and_repeats():
     a = page_text.page_parts([("p", "same", 0), ("li", "x", 1), ("li", "y", 1), ("h", "one", 0)])
     b = page_text.page_parts([("p", "same", 0), ("li", "z", 1), ("q", "more", 0), ("h", "two", 0)])
