@@ -23,7 +23,7 @@ from latewing.llm.storage import stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[/!?a-z][^>]*>"
     r"|([^<]+|<)", re.S | re.I)
@@ -31,6 +31,8 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
+# Elements whose text isn't part of the page's text.
+HIDDEN = frozenset("script style textarea noscript template svg iframe title select option button".split())
 # An opening tag on the left ends open elements on the right, up to the nearest container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table article section main body div nav aside".split())
@@ -50,8 +52,14 @@ LONGEST_GROUP = 6
 
 
 def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
-    """(place, text, characters inside links) of every block with text; a place is the path of open elements."""
+    """(place, text, characters inside links) of every block with text; a place is the path of open elements.
+
+    Hidden elements are left out. One without an end tag ends with its parent, and hides only the text before
+    the first block inside it: the blocks were meant to follow it.
+    """
     blocks, path, text, linked, in_link = [], [], [], 0, False
+    # Of each open hidden element: depth, number of blocks before it, and the unfinished line that it stands in.
+    hidden: list[tuple[int, int, list[str], int]] = []
 
     def close() -> None:
         nonlocal linked
@@ -63,6 +71,32 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
             text.clear()
             linked = 0
 
+    def leave(depth: int, ended: bool = False) -> None:
+        """Close all elements from ``depth`` on; ``ended`` if the one there has an end tag."""
+        nonlocal linked
+        first = len(hidden)
+        while first and hidden[first - 1][0] >= depth:
+            first -= 1
+        left = hidden[first:]
+        del hidden[first:], path[depth:]
+        if not left:
+            return
+        at, before, line, in_line = left[0]
+        inside = blocks[before:]
+        del blocks[before:]
+        if ended and at == depth:
+            if line:
+                blocks.pop()
+                text[:], linked = line, in_line
+            return
+        depths: list[int] = []
+        for i, (place, *rest) in enumerate(inside, before):
+            while len(depths) < len(left) and left[len(depths)][1] <= i:
+                depths.append(left[len(depths)][0])
+            steps = place.split("/")
+            if len(steps) > depths[-1] + 1:
+                blocks.append(("/".join(x for j, x in enumerate(steps) if j not in depths), *rest))
+
     for _, slash, tag, attributes, words in TOKEN.findall(page or ""):
         if words:
             text.append(words)
@@ -75,15 +109,25 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
             elif tag == "br":
                 text.append(" ")
             continue
+        if tag in HIDDEN and (tag not in path if slash else attributes.endswith("/")):
+            continue
+        line, in_line, before = text[:], linked, len(blocks)
         close()
         if tag in EMPTY:
             continue
         names = [p.partition(".")[0] for p in path]
         if "head" in names and not slash and (tag == "body" or names[-1] == "head" and tag not in IN_HEAD):
-            del path[names.index("head"):], names[names.index("head"):]
+            leave(names.index("head"))
+            del names[len(path):]
         if slash:
             if tag in names:
-                del path[len(names) - 1 - names[::-1].index(tag):]
+                leave(len(names) - 1 - names[::-1].index(tag), ended=True)
+            continue
+        if tag in HIDDEN:
+            if tag in names and tag not in ("svg", "template"):  # others can't hold their like
+                leave(len(names) - 1 - names[::-1].index(tag))
+            hidden.append((len(path), len(blocks), line if len(blocks) > before else [], in_line))
+            path.append(tag)
             continue
         if names and names[-1] == "p":
             path.pop()
@@ -93,10 +137,11 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
                 if names[i] in CONTAINERS:
                     break
                 if names[i] in ENDS[tag]:
-                    del path[i:]
+                    leave(i)
                     break
         path.append(_place(tag, attributes))
     close()
+    leave(0)
     return blocks
 
 

@@ -201,6 +201,18 @@ def test_pages_of_one_host_may_differ_in_template(spark):
     assert main_texts(spark, pages) == [*(f"Article {i}" for i in range(3)), *(f"Older page {i}" for i in range(3))]
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<p>One <svg class='i'/> line</p><p>Two</p><svg><text>no</text></svg>", ["One line", "Two"]),
+    ("<p>One <svg><title>no</title><path/></svg>line<button>no</button></p><p>Two</p>", ["One line", "Two"]),
+    ("<p>One</p><button>no<p>Two</p><div><button>no</div><p>Three</p>", ["One", "Two", "Three"]),
+    ("<p>One</p><div><select><option>no<option>no</div><p>Two</p><iframe src='x'/><p>Three</p>", ["One", "Two", "Three"]),
+    ("<p>One<button><div>no</div></button><select><option>no</select> line<iframe>no</iframe></p>", ["One line"]),
+    ("<p>One<script>no</script> line</p><template><p>no</p></template><svg><svg><p>Two</p>", ["One line", "Two"])])
+def test_hidden_elements_end_with_their_parent(page, lines):
+    for form in (f"<html><head><title>no<body><article>{page}</article>", page):
+        assert [text for _, text, _ in page_text.text_blocks(form)] == lines
+
+
 def test_wrappers_mark_slots_options_and_repeats():
     a = page_text.page_parts([("p", "same", 0), ("li", "x", 1), ("li", "y", 1), ("h", "one", 0)])
     b = page_text.page_parts([("p", "same", 0), ("li", "z", 1), ("q", "more", 0), ("h", "two", 0)])
