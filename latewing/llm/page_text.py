@@ -187,27 +187,37 @@ def standing(place: str) -> int:
     return 1 if below_mark or any(e[0] == "form" for e in inside) else 3
 
 
-# A part of a wrapper: places, fixed text's hash or None, optional, repeated, characters, characters inside links.
+# A part of a wrapper: places, fixed text's hash or None, optional, repeated, characters, characters inside links,
+# and the hashes of up to ENOUGH_PAGES different main texts of the pages that have it.
 Part = list
+ENOUGH_PAGES = 3
+
+
+def _hash(text: str) -> int:
+    data = text.encode("utf-8", "replace")
+    return len(data) << 32 | crc32(data)
 
 
 def page_parts(blocks: list[tuple[str, str, int]]) -> list[Part]:
     """The page as a wrapper of its own: neighbouring equal groups of places become one repeated part."""
     places, parts, i = [b[0] for b in blocks], [], 0
+    best = max(map(standing, places), default=0)
+    page = _hash("\n".join(b[1] for b in blocks if standing(b[0]) == best))
     while i < len(places):
         size = next((n for n in range(1, LONGEST_GROUP + 1) if places[i:i + n] == places[i + n:i + 2 * n] != []), 0)
         end = i + max(1, size)
         while size and places[end:end + size] == places[i:i + size]:
             end += size
         group = blocks[i:end]
-        parts.append([places[i:i + max(1, size)], None if size else crc32(blocks[i][1].encode("utf-8", "replace")),
-                      False, bool(size), sum(len(b[1]) for b in group), sum(b[2] for b in group)])
+        parts.append([places[i:i + max(1, size)], None if size else _hash(blocks[i][1]),
+                      False, bool(size), sum(len(b[1]) for b in group), sum(b[2] for b in group), [page]])
         i = end
     return parts
 
 
 def _merged(a: Part, b: Part) -> Part:
-    return [a[0], a[1] if a[1] == b[1] else None, a[2] or b[2], a[3] or b[3], a[4] + b[4], a[5] + b[5]]
+    return [a[0], a[1] if a[1] == b[1] else None, a[2] or b[2], a[3] or b[3], a[4] + b[4], a[5] + b[5],
+            sorted({*a[6], *b[6]})[:ENOUGH_PAGES]]
 
 
 def align(a: list[Part], b: list[Part]) -> list[Part]:
@@ -232,10 +242,10 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
     return folded
 
 
-def fixed_places(wrapper: list[Part], pages: int) -> list[str]:
-    """The places of a wrapper that are no slots: mostly links, or the same text on three pages or more."""
-    slots = {place for places, text, _, _, size, linked, *_ in wrapper for place in places
-             if 2 * linked < size and (text is None or pages < 3)}
+def fixed_places(wrapper: list[Part]) -> list[str]:
+    """The places of a wrapper that are no slots: mostly links, or the same text on ENOUGH_PAGES different pages."""
+    slots = {place for places, text, _, _, size, linked, pages in wrapper for place in places
+             if 2 * linked < size and (text is None or len(pages) < ENOUGH_PAGES)}
     return sorted({place for part in wrapper for place in part[0]} - slots)
 
 
@@ -297,7 +307,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     def fixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:
             yield pd.DataFrame({"host2": found["host"], "fixed": [
-                json.dumps(fixed_places(json.loads(w), n)) for w, n in zip(found["wrapper"], found["pages"])]})
+                json.dumps(fixed_places(json.loads(w))) for w in found["wrapper"]]})
 
     known = stored(infer_wrappers(rows).mapInPandas(fixed, "host2 string, fixed string"), "wrappers")
 

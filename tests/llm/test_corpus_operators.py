@@ -213,6 +213,14 @@ def test_hidden_elements_end_with_their_parent(page, lines):
         assert [text for _, text, _ in page_text.text_blocks(form)] == lines
 
 
+def test_only_text_of_different_pages_is_fixed(spark):
+    pages = [f"<div><h2>Our shop</h2><p>Words {i}</p></div>" for i in range(4)]
+    pages += ["<div><h2>Our shop</h2><p>Words</p><blockquote>Once</blockquote></div>", "<form><div><p>All in a form</p></div></form>"]
+    assert main_texts(spark, pages) == [*(f"Words {i}" for i in range(4)), "Words\nOnce", "All in a form"]
+    copies = ["<div><h1>Title</h1><p>Words</p></div>"] * 4
+    assert main_texts(spark, copies) == ["Title\nWords"] * 4
+
+
 def test_wrappers_mark_slots_options_and_repeats():
     a = page_text.page_parts([("p", "same", 0), ("li", "x", 1), ("li", "y", 1), ("h", "one", 0)])
     b = page_text.page_parts([("p", "same", 0), ("li", "z", 1), ("q", "more", 0), ("h", "two", 0)])
