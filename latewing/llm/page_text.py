@@ -1,4 +1,7 @@
-"""Main text of web pages, by wrappers inferred from the pages that share a host.
+"""Main text of web pages, by their content elements, or else by wrappers inferred from the pages that share a host.
+
+Pages that name their main text by an article or main element, or a class for it, are taken at their word: all text
+in there stays but for parts marked as menus, notices and the like, also text that every page repeats. Wrappers decide for the others.
 
 A wrapper is the common form of a host's pages: a sequence of text blocks, some optional, some
 repeated, each a fixed text or a slot that differs between pages. Pages are aligned one after
