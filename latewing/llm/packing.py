@@ -20,6 +20,8 @@ from latewing.llm.transducers import byte_signs
 
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 MOST_WORDS = 200_000
+# Turns in which parts exchange all bins with gaps, and turns in all.
+EXCHANGES, MOST_TURNS = 3, 8
 
 
 class WordEncoder:
@@ -139,7 +141,7 @@ def _part_packer(capacity: int, turn: int, last: bool) -> Callable[[tuple, pd.Da
         filled = np.bincount(bins, lengths)
         if last:
             settled = np.ones(len(filled), dtype=bool)
-        elif len(filled) == fewest_bins(lengths, capacity):
+        elif turn > EXCHANGES or len(filled) == fewest_bins(lengths, capacity):
             settled = np.arange(len(filled)) != filled.argmin()
         else:
             settled = filled == capacity
@@ -155,8 +157,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, part_rows: int = 100_000) -> D
     Pieces as long as a sequence get one each. The others are dealt evenly into parts of about
     ``part_rows`` and packed best-fit decreasing, part by part. A part is certified if it needs
     no more bins than its lower bound; then only its emptiest bin, else every bin with a gap,
-    gives its pieces back. These are exchanged between fewer parts and packed again, until one part is
-    left. ``length`` must be from 1 to ``capacity``. Rows may repeat; an empty table stays empty.
+    gives its pieces back. These are dealt anew into parts of the same size and packed again. After EXCHANGES
+    turns every part keeps all but its emptiest bin, so few pieces are left, and these end in one part, or
+    where they are after MOST_TURNS. ``length`` must be from 1 to ``capacity``. Rows may repeat, and equal ones
+    share a part; an empty table stays empty.
     """
     whole = pieces.where(F.col("length") == capacity).select(
         *pieces.columns, F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
@@ -164,14 +168,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, part_rows: int = 100_000) -> D
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + \
         ", sequence_id long, offset long, settled boolean"
     done, rows, turn = [whole], left.count(), 0
-    before = None
     while rows:
         turn += 1
         parts = -(-rows // part_rows)
-        if before is not None and parts >= before:
-            parts = -(-before // 2)
-        before = parts
-        last = parts == 1
+        last = parts == 1 or turn == MOST_TURNS
         mixed = F.pmod(F.xxhash64(F.lit(turn), *[F.col(f"`{c}`") for c in pieces.columns]), F.lit(parts))
         packed = stored(left.withColumn("_part", mixed).groupBy("_part").applyInPandas(_part_packer(capacity, turn, last), schema), "packed")
         done.append(packed.where("settled").drop("settled"))

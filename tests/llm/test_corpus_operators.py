@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -146,6 +147,17 @@ def test_packing_fills_sequences_without_loss(spark, docs):
     assert packing.pack(rows.limit(0), 64).count() == 0
 
 
+def test_packing_keeps_parts_small_where_no_bin_fills(spark):
+    rows = spark.range(4000).select("id", (F.lit(1400) + F.col("id") * 7919 % 600).alias("length"))
+    packed = packing.pack(rows, part_rows=500).collect()
+    tasks, bins = Counter((-r.sequence_id - 1) >> 32 for r in packed), Counter()
+    for r in sorted(packed, key=lambda r: r.offset):
+        assert r.offset == bins[r.sequence_id]
+        bins[r.sequence_id] += r.length
+    assert len(packed) == 4000 and max(bins.values()) <= 4096 and len(bins) <= 2002
+    assert max(tasks.values()) < 700
+
+
 def test_digests_tell_edited_from_other_texts():
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(n)) for n in (60, 400, 3000)]
