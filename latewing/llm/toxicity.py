@@ -105,11 +105,11 @@ class ToxicityModel:
         for hit in self.finder.finditer(text):
             if hit.start() < done:
                 continue
-            begin = max((text.rfind(mark, 0, hit.start()) for mark in ".!?;:\n"), default=-1) + 1
+            begin = max(text.rfind(mark, max(done, 0), hit.start()) for mark in ".!?;:\n") + 1
             end = CLAUSE_END.search(text, hit.end())
             done = end.start() if end else len(text)
             state, found = self.grammar.start, set()
-            for word in WORD.findall(text, max(begin, hit.start() - 400), done):
+            for word in WORD.findall(text, begin, done):
                 state, out = self.grammar.step(state, self.sign(word))
                 found.add(out)
             counts.update(found)

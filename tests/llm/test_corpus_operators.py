@@ -245,6 +245,9 @@ def test_clause_grammar():
     meanings = {"what a grobian.": 0, "you are a grobian": 1, "not grobian at all": 2, "he said: fine; they wrote grobian": 3, "i will kill them": 4}
     for text, at in meanings.items():
         assert np.flatnonzero(model.meanings(text)).tolist() == [at], text
+    for start, at in {"you ": 1, "they wrote ": 3, "fine. ": 0}.items():  # clauses count from their beginning, however long
+        assert np.flatnonzero(model.meanings(start + "word " * 300 + "grobian")).tolist() == [at]
+    assert model.meanings("grobian! you grobian; grobian").tolist() == [2, 1, 0, 0, 0]
     assert model.score("you grobian!") > 0.5 > model.score("") and model.meanings("a kind word").sum() == 0
 
 
