@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.llm.storage import stored
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -21,41 +23,43 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _version(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """For each document that loses lines: ``id``, ``n_dropped`` and ``dropped``, a bitmap.
+    """For each document that loses lines: ``id``, ``version``, ``n_dropped`` and ``dropped``, a bitmap.
 
     A line whose key has ``min_chars`` code points or more and stands in ``min_docs``
     documents or more stays only in the document with the largest id that holds it (there,
     every occurrence stays). Bit p % 64 of ``dropped[p // 64]`` is set if line p goes; words
     after the last set bit are left out, and documents that lose nothing have no row.
 
-    Only 64-bit hashes, ids and positions are shuffled. A hash's documents are counted
-    before the shuffle, so a line that stands everywhere is one row per task. A line is
-    dropped wrongly only if its hash equals that of a repeated line: with 10^10 lines and
-    10^6 repeated ones, the odds are about 1 in 2,000 for the whole corpus. Null texts count
-    as one empty line; rows that share an id count as separate documents.
+    Every long line is trimmed and hashed once; the hashes are stored with their ids and
+    positions, and only these are shuffled. A hash's documents are counted before the shuffle,
+    so a line that stands everywhere is one row per task. A line is dropped wrongly only if its
+    hash equals that of a repeated line: with 10^10 lines and 10^6 repeated ones, the odds are
+    about 1 in 2,000 for the whole corpus. Null texts count as one empty line. Rows that share an
+    id are separate documents if their texts differ (``version``, a hash of the text, tells them
+    apart), else one.
     """
-    hashes = F.transform(_lines(F.col(f"`{text_col}`")),
-                         lambda x: F.when(F.length(x) >= min_chars, _hash_of_long(x, min_chars)))
-    keyed = docs.select(F.col(f"`{id_col}`").alias("id"), hashes.alias("hashes"))
-    repeated = (keyed.select("id", F.explode(F.array_distinct("hashes")).alias("hash"))
-                .where(F.col("hash").isNotNull())
-                .groupBy("hash").agg(F.count(F.lit(1)).alias("n_docs"), F.max("id").alias("keeper"))
+    line = F.btrim("line", F.lit(BLANKS))
+    lines = docs.select(F.col(f"`{id_col}`").alias("id"), _version(F.col(f"`{text_col}`")).alias("version"),
+                        F.posexplode(_lines(F.col(f"`{text_col}`"))).alias("pos", "line"))
+    hashes = stored(lines.where((F.length("line") >= min_chars) & (F.length(line) >= min_chars))
+                    .select("id", "version", "pos", F.xxhash64(line_key(F.col("line"))).alias("hash")), "line-hashes")
+    document = F.struct("id", "version")
+    repeated = (hashes.select("hash", "id", "version").distinct()
+                .groupBy("hash").agg(F.count(F.lit(1)).alias("n_docs"), F.max(document).alias("keeper"))
                 .where(F.col("n_docs") >= min_docs).select("hash", "keeper"))
-    places = keyed.select("id", F.posexplode("hashes").alias("pos", "hash")).where(F.col("hash").isNotNull())
-    words = (places.join(repeated, "hash").where(F.col("id") < F.col("keeper"))
-             .groupBy("id", F.shiftright("pos", 6).alias("word"))
+    words = (hashes.join(repeated, "hash").where(document < F.col("keeper"))
+             .groupBy("id", "version", F.shiftright("pos", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")))
-    packed = words.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"),
-                                     F.max("word").alias("last"), F.sum(F.bit_count("bits")).alias("n_dropped"))
+    packed = words.groupBy("id", "version").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"),
+                                                F.max("word").alias("last"), F.sum(F.bit_count("bits")).alias("n_dropped"))
     bitmap = F.transform(F.sequence(F.lit(0), F.col("last")), lambda w: F.coalesce(F.col("set")[w], F.lit(0).cast("long")))
-    return packed.select("id", F.col("n_dropped").cast("long").alias("n_dropped"), bitmap.alias("dropped"))
-
-
-def _hash_of_long(line: Column, min_chars: int) -> Column:
-    key = line_key(line)
-    return F.when(F.length(key) >= min_chars, F.xxhash64(key))
+    return packed.select("id", "version", F.col("n_dropped").cast("long").alias("n_dropped"), bitmap.alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -66,8 +70,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     bitmaps = repeated_line_bitmaps(docs, id_col, text_col, min_chars, min_docs)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = rows.join(bitmaps, F.col("row")[id_col] == F.col("id"), "left")
     text = F.col("row")[text_col]
+    joined = rows.join(bitmaps, (F.col("row")[id_col] == F.col("id")) & (_version(text) == F.col("version")), "left")
     kept = F.array_join(F.filter(_lines(text), lambda x, i: F.coalesce(
         F.getbit(F.get(F.col("dropped"), F.shiftright(i, 6)), i % 64), F.lit(0)) == 0), "\n")
     cols = [F.col("row")[c].alias(c) if c != text_col else

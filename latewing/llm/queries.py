@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.llm import (decontamination, line_dedup, packing, page_text, quality, sharding, simhash, token_counts,
-                          toxicity)
+from latewing.llm import (alignment, decontamination, line_dedup, packing, page_text, quality, sharding, simhash,
+                          token_counts, toxicity, word_trie)
 from latewing.llm.storage import stored
 from latewing.sources.tables import read_table
 
@@ -83,6 +83,22 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack(stored(pieces, "pieces")).withColumnRenamed("id", "doc_id")
 
 
+def encode_and_decode(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's number of word-end tokens, a digest of their ids, and one of the text decoded from them."""
+    both = read_table(spark, tables, "documents").select(
+        "doc_id", word_trie.round_trip(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("both"))
+    return both.select("doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"))
+
+
+def align_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with those of the piece vocabulary."""
+    docs = read_table(spark, tables, "documents")
+    aligned = alignment.align_tokenizers(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          "groups_sha256")
+
+
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the number of edits between them."""
     matches = decontamination.benchmark_matches(F.col("text"), read_table(spark, tables, "benchmark"))

@@ -125,10 +125,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id. Columns are unchanged.
+    """``docs`` with one document of each group: the one with the largest id. Columns are unchanged.
 
-    Rows without an id are kept.
+    The removal of repeated lines leaves such lines in the document with the largest id, so after
+    it the copy that stays here is the one that still has them. Rows without an id are kept.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    gone = groups.where("id <> component").select(F.col("id").alias("_gone_id")).distinct()
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits).where("id is not null")
+    kept = groups.groupBy(F.col("component").alias("group")).agg(F.max("id").alias("kept"))
+    gone = (groups.join(kept, (F.col("component") == F.col("group")) & (F.col("id") < F.col("kept")))
+            .select(F.col("id").alias("_gone_id")).distinct())
     return docs.join(gone, docs[f"`{id_col}`"] == F.col("_gone_id"), "left_anti")

@@ -280,3 +280,18 @@ def test_classifiers_without_labels_give_constant_scores(spark, labelled):
     scores = quality.quality_scores(spark, F.col("text"), quality.train_quality_model(docs, none))
     assert docs.limit(5).select(scores.alias("s")).distinct().count() == 1
     assert toxicity.train_toxicity_model(docs, none).score("") < 0.5
+
+
+def test_a_repeated_line_survives_the_removal_of_near_duplicates(spark):
+    words = " ".join(f"word{i}" for i in range(300))
+    texts = [f"{LONG}\nown text {i} of {'x y z'.split()[i % 3]} {i * i}" for i in range(5)] + [f"{words} {LONG}"] * 2 + [f"{words}\n{LONG}"] * 3
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = line_dedup.drop_repeated_lines(table).select("doc_id", "text")
+    kept = [r.text for r in simhash.drop_near_duplicates(cleaned).collect()]
+    assert sum(LONG in t.split("\n") for t in kept) == 1
+
+
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    table = spark.createDataFrame([(1, f"{LONG}\nfirst"), (1, "only here\nsecond")] + [(i, LONG) for i in range(2, 7)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(table).collect())
+    assert got == [(1, "first"), (1, "only here\nsecond")] + [(i, "") for i in range(2, 6)] + [(6, LONG)]
