@@ -1,7 +1,7 @@
 """The training corpus pipeline: from raw documents to packed token sequences.
 
 Each stage takes the documents that the one before it kept, and its result is written before
-the next one begins, so a stopped run can go on from the last finished stage.
+the next one begins, so a lost executor repeats work of one stage only.
 """
 
 from __future__ import annotations
