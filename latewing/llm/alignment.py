@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import repeat
+from itertools import chain, compress, repeat
 from operator import add
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from latewing.llm.storage import stored
 from latewing.llm.transducers import byte_signs
 
-# Texts given to the tokenizers at once, in characters, and links between whose blocks pair counts are exchanged.
-GROUP_CHARS, BLOCK_LINKS = 1_000_000, 1_000_000
+# Texts worked on at once, in characters; words in a block of texts; distinct words that a task remembers.
+GROUP_CHARS, BLOCK_WORDS, MOST_WORDS = 2_000_000, 1_000_000, 400_000
+# How byte-level vocabularies cut texts before merging.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BLANK_BESIDE_SPACE, WORD_START = re.compile(r"(?:^|\s) | \Z"), re.compile(r"(?<=\S)(?= )(?! \Z)")
 
 
 class Vocabulary:
@@ -31,25 +34,26 @@ class Vocabulary:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]) -> None:
         self.encode, self.pieces = encode, pieces
         self.sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        self.names = [str(i) for i in range(len(pieces))]
 
+    def bytes_of(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, ids))
 
-def byte_level_vocabulary(path: str) -> Vocabulary:
-    """A byte-level vocabulary, which reads each text after a space; strings of special tokens are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    library.no_truncation()
-    library.no_padding()
-    signs = {s: b for b, s in enumerate(byte_signs())}
-    pieces = [b""] * library.get_vocab_size()
-    for token, i in library.get_vocab().items():
-        pieces[i] = bytes(signs[s] for s in token) if all(s in signs for s in token) else token.encode()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+def byte_level_vocabulary(path: str) -> Vocabulary:
+    """A byte-level vocabulary, which reads each text after a space; strings of special tokens are plain text.
 
-    return Vocabulary(encode, pieces)
+    The file's tokens must be numbered in the order of their merges; then encoding by ranks gives the
+    same ids as by merges, in less time.
+    """
+    with open(path, encoding="utf-8") as file:
+        ids = json.load(file)["model"]["vocab"]
+    signs = {s: b for b, s in enumerate(byte_signs())}
+    pieces = {i: bytes(signs[s] for s in token) for token, i in ids.items() if all(s in signs for s in token)}
+    special = {token: i for token, i in ids.items() if i not in pieces or token.startswith("<|")}
+    library = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_WORDS, special_tokens=special,
+                                mergeable_ranks={p: i for i, p in pieces.items() if i not in special.values()})
+    return Vocabulary(lambda texts: [library.encode_ordinary(" " + t) for t in texts],
+                      [pieces.get(i, b"") for i in range(max(ids.values()) + 1)])
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
@@ -60,8 +64,10 @@ def piece_vocabulary(path: str) -> Vocabulary:
         byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
-    return Vocabulary(lambda texts: library.encode(texts, num_threads=1),
-                      [content(library.id_to_piece(i)) for i in range(library.get_piece_size())])
+    pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())]
+    if any("▁" in p.lstrip("▁") for p in pieces):
+        raise ValueError("the vocabulary has pieces that reach over the beginning of a word")
+    return Vocabulary(lambda texts: library.encode(texts, num_threads=1), list(map(content, pieces)))
 
 
 @cache
@@ -113,71 +119,118 @@ def overlaps(a: list[int], b: list[int], i: int, k: int, j: int, m: int) -> Iter
         j += there <= here
 
 
-def _align(first: Vocabulary, second: Vocabulary, ids_a: list[int], ids_b: list[int]) -> tuple[str, int, np.ndarray]:
-    """A text's groups written out, their number, and all linked id pairs as ``a * second's size + b``."""
-    a = first.sizes[ids_a].cumsum().tolist()
-    b = second.sizes[ids_b].cumsum().tolist()
-    groups: list[str] = []
-    link_a: list[int] = []
-    link_b: list[int] = []
-    names_a = list(map(first.names.__getitem__, ids_a))
-    names_b = list(map(second.names.__getitem__, ids_b))
-    for i, k, j, m, one_to_one in aligned_stretches(a, b):
-        if one_to_one:
-            groups.extend(map(add, map(add, names_a[i:k], repeat("|")), names_b[j:m]))
-            link_a.extend(ids_a[i:k])
-            link_b.extend(ids_b[j:m])
-        else:
-            groups.append(",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]))
-            for x, y in overlaps(a, b, i, k, j, m):
-                link_a.append(ids_a[x])
-                link_b.append(ids_b[y])
-    return ";".join(groups), len(groups), np.array(link_a, np.int64) * len(second.pieces) + np.array(link_b, np.int64)
-
-
-_ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, links binary, "
-            "pairs array<struct<a: int, b: int, n: long>>")
+def words_of(text: str) -> list[str]:
+    """``text`` after a space, cut before each space that follows a visible character; each word's first space is left out.
+
+    Tokens of both kinds of vocabulary begin at every such place, so words can be encoded alone. A
+    single space at the end stays with the word before it, as nothing would be left of it.
+    """
+    return text.split(" ") if not BLANK_BESIDE_SPACE.search(text) else [w[1:] for w in WORD_START.split(" " + text)]
+
+
+class WordAligner:
+    """Aligns each distinct word of many texts once: the words that are new are encoded and aligned as one long sequence."""
+
+    def __init__(self, first: Vocabulary, second: Vocabulary) -> None:
+        self.first, self.second = first, second
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.links: list[np.ndarray] = []  # of each word, as first id * second's size + second id
+        self.counts = np.empty((0, 4), np.int64)  # tokens of both, groups, links; zeros if bytes were lost
+
+    def learn(self, words: Iterable[str]) -> None:
+        new = [w for w in words if w not in self.numbers]
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        encoded = [v.encode(new) for v in (self.first, self.second)]
+        given = [(" " + w).encode() for w in new]
+        ids = [list(chain.from_iterable(e)) for e in encoded]
+        sound = [True] * len(new)
+        if any(v.bytes_of(i) != b"".join(given) for v, i in zip((self.first, self.second), ids)):
+            sound = [self.first.bytes_of(a) == g == self.second.bytes_of(b) for g, a, b in zip(given, *encoded)]
+            ids = [list(chain.from_iterable(compress(e, sound))) for e in encoded]
+        groups, links, group_ends, link_ends = self.align(*ids)
+        ends = np.cumsum([len(g) * s for g, s in zip(given, sound)])
+        cuts = [np.searchsorted(np.array(e, np.int64), ends, "right").tolist() for e in (group_ends, link_ends)]
+        self.groups += [";".join(groups[i:k]) for i, k in zip([0, *cuts[0]], cuts[0])]
+        self.links += [links[i:k] for i, k in zip([0, *cuts[1]], cuts[1])]
+        counts = [[len(x) * s for x, s in zip(e, sound)] for e in encoded] + [np.diff(c, prepend=0) for c in cuts]
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(4, -1).T])
+
+    def align(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[str], np.ndarray, list[int], list[int]]:
+        """Groups written out, links, and the bytes at which each group and each link ends."""
+        a, b = self.first.sizes[ids_a].cumsum().tolist(), self.second.sizes[ids_b].cumsum().tolist()
+        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
+        groups, group_ends, link_a, link_b, link_ends = [], [], [], [], []
+        for i, k, j, m, one_to_one in aligned_stretches(a, b):
+            if one_to_one:
+                groups.extend(map(add, map(add, names_a[i:k], repeat("|")), names_b[j:m]))
+                group_ends.extend(a[i:k])
+                link_a.extend(ids_a[i:k])
+                link_b.extend(ids_b[j:m])
+                link_ends.extend(a[i:k])
+            else:
+                groups.append(",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]))
+                group_ends.append(a[k - 1])
+                for x, y in overlaps(a, b, i, k, j, m):
+                    link_a.append(ids_a[x])
+                    link_b.append(ids_b[y])
+                    link_ends.append(min(a[x], b[y]))
+        links = np.array(link_a, np.int64) * len(self.second.pieces) + np.array(link_b, np.int64)
+        return groups, links, group_ends, link_ends
+
+
+_ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, words binary, "
+            "word_links binary, word_sizes binary, pairs array<struct<a: int, b: int, n: long>>")
 
 
 def _aligner(first_path: str, second_path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Aligns texts; links become places in a table of their block's distinct pairs, which its first row carries."""
-    def block_of(rows: list[tuple], links: list[np.ndarray], number: int, width: int) -> pd.DataFrame:
-        found, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-        places = places.astype("<u4")
+    """Aligns texts in blocks. A text becomes numbers of words, a word places in the block's table of distinct id pairs;
+    a block's first row carries its words and pairs."""
+    def block_of(rows: list[tuple], texts: list[np.ndarray], aligner: WordAligner, number: int) -> pd.DataFrame:
+        used, words, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        links = [aligner.links[w] for w in used]
+        sizes = np.array([len(x) for x in links], "<u4")
+        found, places = np.unique(np.concatenate([np.empty(0, np.int64), *links]), return_inverse=True)
+        counts = np.bincount(places, np.repeat(times, sizes), len(found)).astype(np.int64)
         out = pd.DataFrame(rows, columns=["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
-        cuts = np.cumsum([len(part) for part in links])
         out["block"] = (TaskContext.get().partitionId() << 32) + number
-        out["links"] = [places[end - len(part):end].tobytes() for end, part in zip(cuts, links)]
-        pairs = [{"a": a, "b": b, "n": n} for a, b, n in
-                 zip((found // width).tolist(), (found % width).tolist(), counts.tolist())]
-        out["pairs"] = [pairs] + [None] * (len(out) - 1)
+        cuts = np.cumsum([len(text) for text in texts])
+        out["words"] = [words[end - len(text):end].astype("<u4").tobytes() for end, text in zip(cuts, texts)]
+        a, b = np.divmod(found, len(aligner.second.pieces))
+        pairs = [{"a": x, "b": y, "n": n} for x, y, n in zip(a.tolist(), b.tolist(), counts.tolist())]
+        for name, value in (("word_links", places.astype("<u4").tobytes()), ("word_sizes", sizes.tobytes()), ("pairs", pairs)):
+            out[name] = [value] + [None] * (len(out) - 1)
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, second = vocabulary(first_path), vocabulary(second_path)
-        rows, links, waiting, number = [], [], 0, 0
+        aligner = WordAligner(vocabulary(first_path), vocabulary(second_path))
+        rows, texts, waiting, number = [], [], 0, 0
         for batch in batches:
-            texts = batch["text"].tolist()
-            ids = batch["id"].tolist()
-            ends = (batch["text"].str.len().cumsum() // GROUP_CHARS).to_numpy()
-            for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                part = [texts[i] for i in at]
-                for i, text, in_a, in_b in zip(at, part, first.encode(part), second.encode(part)):
-                    whole = (" " + text).encode()
-                    if text and whole == b"".join(map(first.pieces.__getitem__, in_a)) == b"".join(map(second.pieces.__getitem__, in_b)):
-                        written, groups, linked = _align(first, second, in_a, in_b)
-                        digest = hashlib.sha256(written.encode()).hexdigest()
-                        rows.append((ids[i], len(in_a), len(in_b), groups, len(linked), digest))
+            groups = (batch["text"].str.len().cumsum() // GROUP_CHARS).to_numpy()
+            for _, part in batch.groupby(groups):
+                split = [words_of(text) if text else [] for text in part["text"]]
+                aligner.learn(set().union(*split))
+                for i, words in zip(part["id"], split):
+                    numbers = np.array(list(map(aligner.numbers.__getitem__, words)), np.int64)
+                    counts = aligner.counts[numbers]
+                    if len(words) and counts[:, 3].all():
+                        written = ";".join(map(aligner.groups.__getitem__, numbers.tolist()))
+                        rows.append((i, *counts.sum(axis=0).tolist(), hashlib.sha256(written.encode()).hexdigest()))
                     else:
-                        linked = np.empty(0, np.int64)
-                        rows.append((ids[i], 0, 0, 0, 0, ""))
-                    links.append(linked)
-                    waiting += len(linked)
-                    if waiting > BLOCK_LINKS:
-                        yield block_of(rows, links, number, len(second.pieces))
-                        rows, links, waiting, number = [], [], 0, number + 1
+                        numbers = numbers[:0]
+                        rows.append((i, 0, 0, 0, 0, ""))
+                    texts.append(numbers)
+                    waiting += len(numbers)
+                if waiting > BLOCK_WORDS or len(aligner.numbers) > MOST_WORDS:
+                    yield block_of(rows, texts, aligner, number)
+                    rows, texts, waiting, number = [], [], 0, number + 1
+                    if len(aligner.numbers) > MOST_WORDS:
+                        aligner.forget()
         if rows:
-            yield block_of(rows, links, number, len(second.pieces))
+            yield block_of(rows, texts, aligner, number)
 
     return run
 
@@ -185,10 +238,13 @@ def _aligner(first_path: str, second_path: str) -> Callable[[Iterator[pd.DataFra
 def _count_links(key: tuple, rows: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """Each text's links, summed over the corpus-wide counts of the id pairs in its block."""
     pairs = pairs.sort_values("place")
-    total, best = pairs["total"].to_numpy(np.int64), pairs["best"].to_numpy(bool)
-    places = [np.frombuffer(x, "<u4") for x in rows.pop("links")]
-    return rows.drop(columns="block").assign(n_best=[int(best[p].sum()) for p in places],
-                                             count_sum=[int(total[p].sum()) for p in places])
+    carrier = rows[rows["word_sizes"].notna()].iloc[0]
+    places, sizes = (np.frombuffer(carrier[c], "<u4") for c in ("word_links", "word_sizes"))
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    by_word = [np.add.reduceat(pairs[c].to_numpy(np.int64)[places], starts) if len(starts) else starts for c in ("best", "total")]
+    words = [np.frombuffer(x, "<u4") for x in rows["words"]]
+    best, total = ([int(sums[w].sum()) for w in words] for sums in by_word)
+    return rows.drop(columns=["block", "words", "word_links", "word_sizes"]).assign(n_best=best, count_sum=total)
 
 
 def align_tokenizers(docs: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,8 +257,9 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, id_col: str = "do
     exceeds. Texts that are null or empty, or that a vocabulary can't give back byte for byte, have
     no tokens: zeros and an empty digest. Repeated rows count each time.
 
-    Links leave a task as numbers into the pair table of their block of texts, so that what is
-    shuffled to look up counts is one row for each distinct pair of a block, not for each link.
+    A word that many texts hold is aligned once in each task. Texts leave it as numbers into the word
+    and pair tables of their block, so that what is shuffled to look up counts is one row for each
+    distinct pair of a block, not for each link.
     ``first`` and ``second`` are tokenizer files on every machine.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))

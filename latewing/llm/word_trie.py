@@ -32,13 +32,6 @@ def trie_branches(words: Iterable[str]) -> Iterator[tuple[int, str]]:
         before = word
 
 
-def unassigned_characters() -> regex.Pattern:
-    """Characters that Python's Unicode tables don't know; other libraries may call them letters or digits."""
-    codes = np.array([c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"])
-    spans = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return regex.compile("[" + "".join(f"{chr(s[0])}-{chr(s[-1])}" for s in spans) + "]")
-
-
 class TrieEncoder:
     """Encodes words by the merges of a byte-pair vocabulary, working on each shared prefix once.
 
@@ -52,73 +45,85 @@ class TrieEncoder:
         parsed = json.loads(definition)
         model = parsed["model"]
         self.word_end = model["end_of_word_suffix"] or ""
-        self.ids: dict[str, int] = model["vocab"]
-        self.longest = max(map(len, self.ids))
+        ids: dict[str, int] = model["vocab"]
+        self.longest = max(map(len, ids))
+        # Tokens inside words and tokens that end words, each with the tokens that it was compared with before.
+        inner = {t: i for t, i in ids.items() if not (self.word_end and t.endswith(self.word_end))}
+        final = {t.removesuffix(self.word_end): i for t, i in ids.items() if self.word_end and t.endswith(self.word_end)} or inner
+        self.inner_ids, self.final_ids = ({t: i.to_bytes(4, "little") for t, i in part.items()} for part in (inner, final))
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
         added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.added = {text: np.array([i], dtype="<u4").tobytes() for text, i in added.items()}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        names = {i: token for token, i in (self.ids | added).items()}
+        names = {i: token for token, i in (ids | added).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.library, self.unassigned = Tokenizer.from_str(definition), unassigned_characters()
+        self.library, self.assigned = Tokenizer.from_str(definition), set()
         self.splitter = Split(Regex(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]), "removed", invert=True)
         self.signs = str.maketrans({chr(b): s for b, s in enumerate(byte_signs())})
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.forget_pairs()
         self.known: dict[str, bytes] = {}
 
-    def merged(self, token: str) -> list[str]:
-        """The signs of a token, the last with its word end."""
-        if self.word_end and token.endswith(self.word_end):
-            signs = list(token.removesuffix(self.word_end))
-            return [*signs[:-1], signs[-1] + self.word_end]
-        return list(token)
+    def forget_pairs(self) -> None:
+        """Drop what is known of neighbouring tokens."""
+        self.pairs = 0
+        self.inner: dict[str, dict[str, bool]] = {t: {} for t in self.inner_ids}
+        self.final: dict[str, dict[str, bool]] = {t: {} for t in self.final_ids} if self.word_end else self.inner
 
-    def stay_apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: str, right: str, word_end: str) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding (an empty ``left``: begin one)."""
-        found = self.apart.get((left, right))
-        if found is None:
-            parts = list(left) + self.merged(right)
-            while len(parts) > 1:
-                rank, i = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-                if rank == 1 << 60:
-                    break
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            found = self.apart[left, right] = parts == [t for t in (left, right) if t]
-        return found
-
-    def last_token(self, path: list[str], word: str, end: int, word_end: str) -> str:
-        """The last token of ``word[:end]``; ``path`` holds those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + word_end
-            if token in self.ids and self.stay_apart(path[start], token):
-                return token
+        self.pairs += 1
+        parts = [*left, *right[:-1], right[-1] + word_end]
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            if rank == 1 << 60:
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts == [t for t in (left, right + word_end) if t]
+
+    def last_token(self, path: list[str], word: str, end: int, tokens: dict[str, dict[str, bool]]) -> str:
+        """The last token of ``word[:end]``, one of ``tokens``; ``path`` holds those of all shorter prefixes."""
+        for start in range(end - self.longest if end > self.longest else 0, end):
+            before = tokens.get(word[start:end])
+            if before is not None:
+                left = path[start]
+                fits = before.get(left)
+                if fits is None:
+                    word_end = self.word_end if tokens is self.final else ""
+                    fits = before[left] = self.stay_apart(left, word[start:end], word_end)
+                if fits:
+                    return word[start:end]
         raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each distinct word, written in byte signs, as little-endian 32-bit integers."""
-        if len(self.apart) > MOST_PAIRS:
-            self.apart.clear()
+        if self.pairs > MOST_PAIRS:
+            self.forget_pairs()
         encoded, path = {}, [""]
         for depth, word in trie_branches(words):
             del path[depth + 1:]
             for end in range(len(path), len(word)):
-                path.append(self.last_token(path, word, end, ""))
-            token, end = self.last_token(path, word, len(word), self.word_end), len(word)
-            ids = [self.ids[token]]
-            end -= len(token) - len(self.word_end)
+                path.append(self.last_token(path, word, end, self.inner))
+            token = self.last_token(path, word, len(word), self.final)
+            ids, end = [self.final_ids[token]], len(word) - len(token)
             while end:
                 token = path[end]
-                ids.append(self.ids[token])
+                ids.append(self.inner_ids[token])
                 end -= len(token)
-            encoded[word] = np.array(ids[::-1], dtype="<u4").tobytes()
+            encoded[word] = b"".join(ids[::-1])
         return encoded
 
+    def holds_unassigned(self, text: str) -> bool:
+        """Whether Python's Unicode tables lack a character, which other libraries may call a letter or digit."""
+        new = set(text) - self.assigned
+        self.assigned.update(c for c in new if unicodedata.category(c) != "Cn")
+        return not new <= self.assigned
+
     def words_of(self, text: str) -> list[str]:
         """The words of a text in lower case; strings of added tokens stay whole."""
         if self.added_pattern and any(s in text for s in self.added):
             parts = self.added_pattern.split(text)
             return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words_of(part))]
-        if not text.isascii() and self.unassigned.search(text):
+        if not text.isascii() and self.holds_unassigned(text):
             return [w for w, _ in self.splitter.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
         # Each letter on its own: a sigma at a word's end has no form of its own.
         plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")

@@ -31,7 +31,7 @@ def test_trie_branches_share_prefixes():
     assert list(word_trie.trie_branches({"delay", "delays", "dean", "a"})) == [(0, "a"), (0, "dean"), (2, "delay"), (5, "delays")]
 
 
-library = Tokenizer.from_file(WORDS)
+library, byte_library = Tokenizer.from_file(WORDS), Tokenizer.from_file(BYTES)
 
 
 @settings(max_examples=300, deadline=None)
@@ -55,6 +55,14 @@ def test_round_trip_of_a_table(docs):
 ends = st.sets(st.integers(1, 60), max_size=40).map(lambda s: sorted(s | {61}))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(max_size=40))
+def test_byte_level_ids_are_the_librarys(text):
+    byte_library.encode_special_tokens = True
+    for t in (text, text + "<|endoftext|>"):
+        assert alignment.vocabulary(BYTES).encode([t])[0] == byte_library.encode(" " + t, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(ends, ends)
 def test_stretches_cut_at_every_common_end(a, b):
@@ -68,7 +76,8 @@ def test_stretches_cut_at_every_common_end(a, b):
 
 
 def test_aligned_texts_match_a_plain_count(spark, docs, monkeypatch):
-    monkeypatch.setattr(alignment, "BLOCK_LINKS", 10)
+    monkeypatch.setattr(alignment, "BLOCK_WORDS", 10)
+    monkeypatch.setattr(alignment, "GROUP_CHARS", 50)
     first, second = alignment.vocabulary(BYTES), alignment.vocabulary(PIECES)
     links, written = {}, {}
     for i, text in enumerate(TEXTS):
@@ -93,6 +102,15 @@ def test_aligned_texts_match_a_plain_count(spark, docs, monkeypatch):
     assert alignment.align_tokenizers(docs.limit(0), BYTES, PIECES).count() == 0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from(" \n\t\xa0\x1cab'1.é日▁"), max_size=30))
+def test_words_encode_alone_as_in_their_text(text):
+    for v in (alignment.vocabulary(BYTES), alignment.vocabulary(PIECES)):
+        if "▁" in text and v is alignment.vocabulary(PIECES):
+            continue  # such texts lose bytes and have no tokens
+        assert v.encode([text])[0] == [i for ids in v.encode(alignment.words_of(text)) for i in ids]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.integers(1, 20), st.integers(0, 2**32 - 1), st.sampled_from([1, 300, 10**7]))
 def test_table_scores_are_inner_products(width, seed, size):
