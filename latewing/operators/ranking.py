@@ -35,8 +35,8 @@ def label_by_rank_cuts(df: DataFrame, identity: list[str], seed: int,
     ``cuts`` maps a class value (as text; ``""`` when ``class_col`` is None)
     to ascending rank cut points ``[c1, c2, ...]``; ranks ``< c1`` get
     ``labels[0]``, ``[c1, c2)`` ``labels[1]`` and so on. Ranks follow the seeded
-    hash of ``identity`` and then ``identity``. Rows equal in ``identity``
-    must be identical (copies); they may be split across labels.
+    hash of ``identity``, then ``identity``, then a hash of the whole row. Rows
+    equal in every column are copies; they may be split across labels.
     """
     keyed = df.select("*", _class_expr(class_col).alias("_cls"),
                       seeded_key(seed, *identity).alias("_h"))
@@ -88,11 +88,11 @@ def label_by_rank_cuts(df: DataFrame, identity: list[str], seed: int,
     if boundary:
         bdf = df.sparkSession.createDataFrame(
             [(c, b, lo) for (c, b), lo in boundary.items()], "_cls string, _bkt bigint, _lo bigint")
-        in_b = keyed.join(F.broadcast(bdf), ["_cls", "_bkt"])
-        # Collapse copies: one row per distinct identity with its multiplicity.
-        grouped = (in_b.groupBy("_cls", "_bkt", "_lo", "_h", *identity)
+        in_b = keyed.join(F.broadcast(bdf), ["_cls", "_bkt"]).withColumn("_content", F.xxhash64(*out_cols))
+        # Collapse copies: one row per distinct row with its multiplicity.
+        grouped = (in_b.groupBy("_cls", "_bkt", "_lo", "_h", *identity, "_content")
                    .agg(F.count(F.lit(1)).alias("_cnt"), F.first(F.struct(*out_cols)).alias("_row")))
-        w = (Window.partitionBy("_cls", "_bkt").orderBy("_h", *identity)
+        w = (Window.partitionBy("_cls", "_bkt").orderBy("_h", *identity, "_content")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         ranked = grouped.select("*", (F.col("_lo") + F.sum("_cnt").over(w) - F.col("_cnt")).alias("_start"))
         cut_map = F.create_map(*[x for cls, cs in cuts.items()

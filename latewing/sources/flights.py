@@ -8,12 +8,14 @@ styles never misaligns columns.
 
 from __future__ import annotations
 
+import csv
 import itertools
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from latewing.session import scratch_path
 from latewing.sources.tables import read_table
 
 # The headers that can supply each column a flight source must have, best first, in any case.
@@ -99,57 +101,49 @@ def scan_flight_tables(spark: SparkSession, tables_dir: str,
     return scan_flight_frames([read_table(spark, tables_dir, n) for n in names])
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    """The header line of one file, read through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+def numbered_lines(spark: SparkSession, folder: str, name_pattern: str = "*.[cC][sS][vV]") -> DataFrame:
+    """``source_file`` (the path below ``folder``), ``line_no``, ``value`` and the file's ``header`` for every line.
 
-
-def list_flight_csvs(spark: SparkSession, folder: str) -> list[str]:
-    """Every ``*.csv`` below ``folder``, skipping names that start with ``readme``."""
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.[cC][sS][vV]")
-             .load(folder).select("path"))
-    paths = sorted(r.path for r in files.collect())
-    return [p for p in paths if not p.rsplit("/", 1)[-1].lower().startswith("readme")]
+    Large files are read in several splits, whose tasks number their own lines. The lines are
+    stored once with these places; counts per split, a few rows a file, then say how many lines
+    precede each. Files whose names begin with ``readme``, in any case, are left out.
+    """
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern).text(folder)
+             .select(F.substring_index(below, f"{root}/", -1).alias("source_file"), F.col("_metadata.file_name").alias("name"),
+                     F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), "value")
+             .where(~F.lower("name").startswith("readme")).drop("name"))
+    stored_at = scratch_path(spark, "csv_lines")
+    lines.write.parquet(stored_at)
+    stored = spark.read.schema(lines.schema).parquet(stored_at)
+    splits = stored.groupBy("source_file", "split").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("value", "place").alias("top"))
+    in_file = Window.partitionBy("source_file").orderBy("split")
+    before = F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = splits.select("source_file", "split", (before - F.col("first") + 1).alias("shift"), F.first("top").over(in_file).alias("header"))
+    return stored.join(starts, ["source_file", "split"]).select(
+        "source_file", (F.col("place") + F.col("shift")).alias("line_no"), "value", "header")
 
 
 def scan_flight_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Read on-time CSV files with mixed header styles into one all-text table.
 
-    Files are grouped by header line; each group is read with an explicit
-    all-text schema taken from its header, normalised, and then the groups
-    are unioned by name. ``source_file`` is the file path. CSV sources carry
-    no line numbers, so ``line_no`` is NULL here.
+    Each line is one row, told apart by ``source_file`` and ``line_no`` (the header is line 1). Its
+    values are found by its own file's header, normalised, and the header styles are unioned by
+    name. Text keeps quotes, commas and edge blanks; empty values are NULL, blank lines no rows.
     """
-    paths = list_flight_csvs(spark, folder)
-    if not paths:
+    lines = numbered_lines(spark, folder)
+    headers = sorted(r.header for r in lines.where("line_no = 1").select("header").distinct().collect())
+    if not headers:
         raise FileNotFoundError(f"No flight CSV files below {folder}")
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(_first_line(spark, p), []).append(p)
+    rows = lines.where((F.col("line_no") > 1) & (F.trim("value") != ""))
     frames = []
-    for header, group in groups.items():
-        raw_names = _split_header(header)
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(raw_names))])
-        df = (spark.read.schema(schema).option("header", "true").option("escape", '"')
-              .option("mode", "PERMISSIVE").csv(group))
-        df = df.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            *[F.col(f"_c{i}").alias(n) for i, n in enumerate(raw_names)])
-        frames.append(require_columns(normalize_columns(df)))
+    for header in headers:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        fields = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(len(names))), {"escape": '"'})
+        values = rows.where(F.col("header") == header).select("source_file", "line_no", fields.alias("fields")).select(
+            "source_file", "line_no", *[F.nullif(F.col(f"fields._c{i}"), F.lit("")).alias(n) for i, n in enumerate(names)])
+        frames.append(require_columns(normalize_columns(values)))
     return union_sources(frames)
-
-
-def _split_header(line: str) -> list[str]:
-    import csv
-    return next(csv.reader([line]))

@@ -1,7 +1,9 @@
 """Raw CSV folders with mixed header styles, and gzip CSV round trips."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from latewing.operators.ranking import sample_rows, stratified_split
 from latewing.sources.flights import scan_flight_csvs
 from latewing.sources.sinks import write_table
 
@@ -26,6 +28,42 @@ def test_mixed_header_csv_folder(spark, tmp_path):
     assert rows["JFK"].IATA_Code_Marketing_Airline is None and rows["JFK"].source_file.endswith("ontime.csv")
 
 
+def test_csv_lines_are_numbered_across_splits(spark, tmp_path):
+    # Made-up flights whose files are far larger than a split.
+    folder = tmp_path / "in put"
+    (folder / "a").mkdir(parents=True)
+    header = "FL_DATE,OP_CARRIER,ORIGIN,DEST,CRS_DEP_TIME,ARR_DELAY,CANCELLED,DIVERTED,DISTANCE"
+    lines = [f'2024-01-{i % 28 + 1:02},"A""{i}, x",JFK, LAX ,630,{i % 40}.00,"",0.00,2475.00' for i in range(3000)]
+    (folder / "a" / "1.csv").write_text("\n".join([header, *lines[:50], "", *lines[50:]]) + "\n")
+    (folder / "2.csv").write_text("\r\n".join([header, *lines[:10]]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        flights = scan_flight_csvs(spark, str(folder))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = {(r.source_file, r.line_no): r for r in flights.collect()}
+    assert {k for k in rows if k[0] == "2.csv"} == {("2.csv", n) for n in range(2, 12)}
+    assert len(rows) == 3010 and flights.count() == 3010
+    for i in range(3000):
+        row = rows["a/1.csv", i + 2 + (i >= 50)]
+        assert (row.OP_CARRIER, row.DEST, row.CANCELLED) == (f'A"{i}, x', " LAX ", None)
+    drawn = sample_rows(flights, 10, identity=["source_file", "line_no"]).collect()
+    assert len({(r.source_file, r.line_no) for r in drawn}) == len(drawn) == 10
+    alike = flights.withColumn("line_no", F.lit(None).cast("long")).limit(500)
+    assert len({r.OP_CARRIER for r in sample_rows(alike, 10, identity=["source_file", "line_no"]).collect()}) == 10
+    split = stratified_split(flights.withColumn("late", F.col("ARR_DELAY").cast("double") > 15), "late", ["source_file", "line_no"])
+    assert split.select("source_file", "line_no").distinct().count() == 3010
+
+
+def test_folder_without_flight_csvs(spark, tmp_path):
+    (tmp_path / "ReadMe.csv").write_text("nothing\n")
+    with pytest.raises(FileNotFoundError):
+        scan_flight_csvs(spark, str(tmp_path))
+    (tmp_path / "x.csv").write_text("FL_DATE,ORIGIN\n2024-01-01,JFK\n")
+    with pytest.raises(ValueError, match="ARR_DELAY.*OP_CARRIER"):
+        scan_flight_csvs(spark, str(tmp_path))
+
+
 def test_gzip_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 1.5), (2, None, None)], "k int, s string, v double")
     path = str(tmp_path / "out")
