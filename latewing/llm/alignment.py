@@ -22,7 +22,7 @@ from latewing.llm.storage import stored
 from latewing.llm.transducers import byte_signs
 
 # Texts worked on at once, in characters; words in a block of texts; distinct words that a task remembers.
-GROUP_CHARS, BLOCK_WORDS, MOST_WORDS = 2_000_000, 1_000_000, 400_000
+GROUP_CHARS, BLOCK_WORDS, MOST_WORDS = 1_000_000, 1_000_000, 200_000
 # How byte-level vocabularies cut texts before merging.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLANK_BESIDE_SPACE, WORD_START = re.compile(r"(?:^|\s) | \Z"), re.compile(r"(?<=\S)(?= )(?! \Z)")
