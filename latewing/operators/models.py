@@ -52,14 +52,19 @@ SEARCH_TOL = 1e-6
 SEARCH_SIZES = {"logistic": 15, "random_forest": 12, "boosted_trees": 12}
 
 
+def boosting_depth(params: dict) -> int:
+    """The greatest depth that keeps the leaf cap: a tree of depth d has at most 2 ** d leaves."""
+    return min(int(params["max_depth"]), int(params["max_leaf_nodes"]).bit_length() - 1)
+
+
 def classifier(model: str, params: dict, n_rows: int, seed: int = 42, tol: float = 1e-9):
     """The MLlib classifier for a model name and its settings.
 
     Logistic: the objective 1/2 |w|^2 + C sum v_i loss_i equals MLlib's
     weighted mean loss plus regParam/2 |w|^2 with regParam = 1 / (C W), W the
     total weight, here the row count because balanced weights sum to it.
-    Trees: MLlib has no leaf-count cap or L2 term for boosting; depth,
-    leaf rows and the step size carry over.
+    Trees: MLlib has no leaf-count cap for boosting, so the depth is lowered until
+    the cap holds, and no L2 term; leaf rows and the step size carry over.
     """
     if model == "logistic":
         return LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
@@ -75,8 +80,8 @@ def classifier(model: str, params: dict, n_rows: int, seed: int = 42, tol: float
     if model == "boosted_trees":
         kw = dict(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
                   maxIter=BOOSTING_MAX_ROUNDS, stepSize=float(params["learning_rate"]),
-                  maxDepth=int(params["max_depth"]), minInstancesPerNode=int(params["min_samples_leaf"]),
-                  maxBins=255, seed=seed, cacheNodeIds=True)
+                  maxDepth=boosting_depth(params),
+                  minInstancesPerNode=int(params["min_samples_leaf"]), maxBins=255, seed=seed, cacheNodeIds=True)
         if "max_rounds" in params:
             kw["maxIter"] = int(params["max_rounds"])
         return GBTClassifier(**kw)
@@ -177,9 +182,9 @@ def draw_settings(model: str, n_iter: int, seed: int) -> list[dict]:
 
 
 def effective_params(model: str, params: dict) -> tuple:
-    """The settings the MLlib classifier actually uses (boosting has no leaf cap or L2 term)."""
+    """The settings the MLlib classifier actually uses (for boosting no L2 term, and the leaf cap by its depth)."""
     if model == "boosted_trees":
-        return (params["learning_rate"], params["max_depth"], params["min_samples_leaf"])
+        return (params["learning_rate"], boosting_depth(params), params["min_samples_leaf"])
     return tuple(sorted(params.items()))
 
 

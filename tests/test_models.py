@@ -108,3 +108,11 @@ def test_random_search_records(spark):
         assert 1e-4 <= json.loads(r["params"])["C"] <= 1e2
     best = max(res, key=lambda r: (r["mean_f1"], -r["setting_id"]))
     assert best["is_best"]
+
+
+def test_boosted_trees_keep_their_leaf_cap(spark):
+    for depth in ml.BOOSTING_SPACE["max_depth"]:
+        for leaves in ml.BOOSTING_SPACE["max_leaf_nodes"]:
+            params = {**ml.BOOSTING_DEFAULT, "max_depth": depth, "max_leaf_nodes": leaves}
+            used = ml.classifier("boosted_trees", params, 100).getMaxDepth()
+            assert 2 ** used <= leaves and (used == depth or 2 ** (used + 1) > leaves)
