@@ -77,7 +77,8 @@ def test_fingerprints_and_groups_match_all_pairs(spark, docs):
             group = [a if g == b else g for g in group]
     assert [got[i].component for i in range(len(texts))] == group
     kept = simhash.drop_near_duplicates(rows)
-    assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} == set(group)
+    largest = {g: i for i, g in enumerate(group)}
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == sorted(largest.values())
     assert simhash.near_duplicate_groups(empty(docs)).count() == 0
 
 
