@@ -15,15 +15,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.operators import evaluate as ev
 from latewing.operators.features import (
     FlightEncoder, class_weights, prune_correlated, with_class_weights,
 )
+from latewing.operators.nested_forests import nested_f1, shared_growths
 
 LABEL = "is_delayed"
 WEIGHT = "weight"
@@ -97,11 +98,10 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
     F1 scores.
 
     With ``early_stopping`` (boosting only) a seeded 12% of the rows is held
-    out; the full number of rounds is fitted on the rest, the held-out loss
+    out; growing numbers of rounds are fitted on the rest, the held-out loss
     of every round prefix is read with ``evaluateEachIteration``, and the
-    model is refitted with the rounds up to the point where 20 rounds in a
-    row brought no gain. Boosting is deterministic, so the refit equals that
-    prefix.
+    model is cut back to the round at which 20 rounds in a row had brought
+    no gain.
     """
     if early_stopping and model == "boosted_trees":
         flagged = holdout_flag(train, seed)
@@ -114,10 +114,7 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
             losses = fitted.stages[-1].evaluateEachIteration(fitted.stages[0].transform(held))
             rounds = rounds_with_patience(list(losses), BOOSTING_PATIENCE, final=budget >= BOOSTING_MAX_ROUNDS)
             if rounds is not None:
-                if rounds == budget:
-                    return fitted
-                break
-        return fit_model(fit_rows, numeric, categorical, model, {**params, "max_rounds": rounds}, seed)
+                return PipelineModel([fitted.stages[0], first_rounds(fitted.stages[-1], rounds)])
     weights = class_weights(train)
     data = with_class_weights(train, weights)
     n = sum(v["n"] for v in weights.values())
@@ -126,6 +123,21 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
     return pipe.fit(data)
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it stood after its first ``rounds`` rounds."""
+    context, fitted = SparkSession.active().sparkContext, model._java_obj
+    package = context._jvm.org.apache.spark.ml
+    trees = context._gateway.new_array(package.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    all_trees, all_weights = fitted.trees(), fitted.treeWeights()
+    for i in range(rounds):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    cut = package.classification.GBTClassificationModel(fitted.uid(), trees, weights, fitted.numFeatures(),
+                                                        fitted.numClasses())
+    fitted.copyValues(cut, package.param.ParamMap())
+    return model._copyValues(GBTClassificationModel(cut))
+
+
 def rounds_with_patience(losses: list[float], patience: int, final: bool = True) -> int | None:
     """Rounds kept: stop once ``patience`` rounds in a row bring no gain over the best loss.
 
@@ -219,22 +231,33 @@ def random_search_cv(train_folds: DataFrame, numeric: list[str], categorical: li
         enc_held = cut_lineage(enc.transform(held).select("features", LABEL))
         prepared[k] = (enc_fit, enc_held, n)
 
-    def run(job):
-        sid, k = job
+    def fit_and_score(job):
+        members, k = job
         enc_fit, enc_held, n = prepared[k]
-        clf = classifier(model, settings[sid], n, seed, SEARCH_TOL).fit(enc_fit)
+        clf = classifier(model, settings[members[0]], n, seed, SEARCH_TOL).fit(enc_fit)
         scored = clf.transform(enc_held).withColumn("p", vector_to_array(F.col("probability"))[1])
-        return sid, k, f1_at(scored, 0.5)
+        return [f1_at(scored, 0.5)] * len(members)
 
-    # Settings that differ only in parameters the classifier ignores are one fit.
-    first_of: dict[tuple, int] = {}
-    for sid, params in enumerate(settings):
-        first_of.setdefault(effective_params(model, params), sid)
-    jobs = [(s, k) for s in sorted(set(first_of.values())) for k in folds]
+    def grow_and_score(job):
+        members, k = job
+        enc_fit, enc_held, n = prepared[k]
+        return nested_f1(lambda params, band: classifier(model, params, n, seed + band).fit(enc_fit),
+                         [settings[s] for s in members], growths[tuple(members)], enc_held, LABEL)
+
+    if model == "random_forest":
+        # Forests that are cuts of one another are grown once.
+        growths = {tuple(members): bands for members, bands in shared_growths(settings)}
+        groups, run = [list(members) for members in growths], grow_and_score
+    else:
+        # Settings that differ only in parameters the classifier ignores are one fit.
+        same_fit: dict[tuple, list[int]] = {}
+        for sid, params in enumerate(settings):
+            same_fit.setdefault(effective_params(model, params), []).append(sid)
+        groups, run = list(same_fit.values()), fit_and_score
+    jobs = [(members, k) for members in groups for k in folds]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = {(s, k): f for s, k, f in pool.map(run, jobs)}
-    results = [(sid, k, fitted[(first_of[effective_params(model, params)], k)])
-               for sid, params in enumerate(settings) for k in folds]
+        results = [(sid, k, f1) for (members, k), f1s in zip(jobs, pool.map(run, jobs))
+                   for sid, f1 in zip(members, f1s)]
     out = []
     for sid, params in enumerate(settings):
         f1s = [f for s, k, f in sorted(results) if s == sid]
