@@ -207,7 +207,7 @@ def train_evaluate(spark: SparkSession, tables_dir: str, model: str, tune: bool
                    n_iter: int | None = None, top_k: int = TOP_K, bundle_dir: str | None = None) -> dict:
     """The training job of one model: split, tune, fit, cut-off, evaluate, explain, save.
 
-    Returns a dict with the result row and the paths of written reports.
+    Returns the result row and the paths of the saved bundle and of the comparison of all models.
     """
     rows = training_rows(spark, tables_dir)
     numeric, categorical = fe.feature_columns(rows)
@@ -241,15 +241,13 @@ def train_evaluate(spark: SparkSession, tables_dir: str, model: str, tune: bool
         row["tuned_f1"] = ml.f1_at(scored_test, threshold, strict=False)
     if model == "logistic":
         row["best_C"] = float(params["C"])
-        path = f"{root}/reports/classification_report_logistic"
-        ev.classification_report(scored_test).write.mode("overwrite").parquet(path)
-        reports["classification_report"] = path
+        reports["classification_report"] = ev.classification_report(scored_test)
     if model == "random_forest":
         imp = ml.slot_importances(fitted)
-        reports.update(_forest_reports(spark, root, imp, train, test, numeric, categorical, row["f1"], top_k, seed))
-    bundles.save_bundle(spark, root, model_id, fitted, kept, categorical, row, best_params, threshold, scored_test)
-    reports["comparison"] = _write_comparison(spark, root)
-    return {"row": row, "reports": reports, "bundle": f"{root}/{model_id}"}
+        reports = _forest_reports(spark, imp, train, test, numeric, categorical, row["f1"], top_k, seed)
+    path = bundles.save_bundle(spark, root, model_id, fitted, kept, categorical, row, best_params, threshold,
+                               scored_test, reports)
+    return {"row": row, "bundle": path, "comparison": _write_comparison(spark, root)}
 
 
 def top_importance_rows(imp: list[tuple], k: int = TOP_SLOTS) -> list[tuple]:
@@ -265,29 +263,24 @@ def column_importance_rows(imp: list[tuple]) -> list[tuple]:
     return [(i + 1, c, v) for i, (c, v) in enumerate(ranked)]
 
 
-def _forest_reports(spark, root, imp, train, test, numeric, categorical, full_f1, top_k, seed) -> dict:
-    out = {}
-    path = f"{root}/reports/top_importances"
-    spark.createDataFrame(top_importance_rows(imp), "place int, slot int, feature string, importance double") \
-        .write.mode("overwrite").parquet(path)
-    out["top_importances"] = path
+def _forest_reports(spark, imp, train, test, numeric, categorical, full_f1, top_k, seed) -> dict[str, DataFrame]:
     cols = column_importance_rows(imp)
-    path = f"{root}/reports/column_importances"
-    spark.createDataFrame(cols, "place int, column_name string, importance double").write.mode("overwrite").parquet(path)
-    out["column_importances"] = path
     top = [c for _, c, _ in cols[:top_k]]
     t_num = [c for c in numeric if c in top]
     t_cat = [c for c in categorical if c in top]
     kept = ml.prepared_inputs(train, t_num)
     reduced = ml.fit_model(train, kept, t_cat, "random_forest", ml.FOREST_DEFAULT, seed)
     m = ml.test_metrics(ml.predict(reduced, test), "random_forest_top_k")
-    path = f"{root}/reports/top_k_retrain"
-    spark.createDataFrame([(top, m["accuracy"], m["precision"], m["recall"], m["f1"], abs(full_f1 - m["f1"]),
-                            int(train.count()), int(m["n"]))],
-                          "top_columns array<string>, accuracy double, precision double, recall double, f1 double, "
-                          "f1_gap double, n_train bigint, n_test bigint").write.mode("overwrite").parquet(path)
-    out["top_k_retrain"] = path
-    return out
+    return {
+        "top_importances": spark.createDataFrame(
+            top_importance_rows(imp), "place int, slot int, feature string, importance double"),
+        "column_importances": spark.createDataFrame(cols, "place int, column_name string, importance double"),
+        "top_k_retrain": spark.createDataFrame(
+            [(top, m["accuracy"], m["precision"], m["recall"], m["f1"], abs(full_f1 - m["f1"]), int(train.count()),
+              int(m["n"]))],
+            "top_columns array<string>, accuracy double, precision double, recall double, f1 double, f1_gap double, "
+            "n_train bigint, n_test bigint"),
+    }
 
 
 def _write_comparison(spark: SparkSession, root: str) -> str:

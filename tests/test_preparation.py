@@ -86,4 +86,4 @@ def test_reloaded_model_is_held_against_its_scores_before_saving(spark, tmp_path
     scored = ml.predict(model, df.unionAll(df)).withColumn("p", F.col("p") + change)
     bundles.save_bundle(spark, str(tmp_path), "logistic", model, ["dep_hour"], ["OP_CARRIER"], {}, None, None, scored)
     loaded = bundles.load_bundle(spark, str(tmp_path), "logistic")
-    assert bundles.reload_difference(spark, str(tmp_path), loaded) == pytest.approx(gap, abs=1e-15)
+    assert bundles.reload_difference(spark, loaded) == pytest.approx(gap, abs=1e-15)
