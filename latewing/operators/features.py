@@ -14,6 +14,7 @@ import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -26,6 +27,8 @@ WEATHER_NUMERIC = ("w_tmax", "w_tmin", "w_prcp", "w_wspd", "dw_tmax", "dw_tmin",
 CATEGORICAL = ("OP_CARRIER", "ORIGIN", "DEST")
 CORRELATION_LIMIT = 0.9
 MAX_CATEGORIES = 50
+# Vocabularies up to this many levels are sent to every task; longer ones are shuffled.
+MAX_BROADCAST_LEVELS = 100_000
 
 
 def feature_columns(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -220,9 +223,8 @@ class FlightEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
     def with_feature_array(self, dataset: DataFrame, name: str = "features") -> DataFrame:
         """Add the feature values as an ``array<double>`` column.
 
-        Each categorical level is looked up once per row through a broadcast
-        hash join with that column's vocabulary (bounded by the number of
-        distinct codes; NULL matches the NULL level, unseen levels match
+        Each categorical level is looked up once per row through a join with
+        that column's vocabulary, broadcast unless it is long (NULL matches the NULL level, unseen levels match
         nothing and give all zeros). Numeric values are median-filled and
         robust-scaled in place.
         """
@@ -244,9 +246,11 @@ class FlightEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
             if width == 0:
                 continue
             lvl, slot = f"_enc_level_{k}", f"_enc_slot_{k}"
-            levels = spark.createDataFrame([(v["level"], v["slot"]) for v in vocab if v["column_name"] == c],
-                                           f"{lvl} string, {slot} int")
-            df = df.join(F.broadcast(levels), F.col(c).cast("string").eqNullSafe(F.col(lvl)), "left").drop(lvl)
+            pairs = [(v["level"], v["slot"]) for v in vocab if v["column_name"] == c]
+            levels = spark.createDataFrame(pairs, f"{lvl} string, {slot} int")
+            if len(pairs) <= MAX_BROADCAST_LEVELS:
+                levels = F.broadcast(levels)
+            df = df.join(levels, F.col(c).cast("string").eqNullSafe(F.col(lvl)), "left").drop(lvl)
             temp.append(slot)
             parts.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), _one_hot_at(slot)))
         if not parts:
@@ -258,7 +262,11 @@ class FlightEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultPa
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = self.getOrDefault(self.outputCol)
         arr = f"_{out}_values"
-        return self.with_feature_array(dataset, arr).withColumn(out, array_to_vector(F.col(arr))).drop(arr)
+        size = {"ml_attr": {"num_attrs": len(self.slots())}}
+        dense = (self.with_feature_array(dataset, arr).withColumn(arr, array_to_vector(F.col(arr)))
+                 .withMetadata(arr, size))
+        # The assembler stores mostly empty vectors as sparse ones; with the size stated it reads no rows beforehand.
+        return VectorAssembler(inputCols=[arr], outputCol=out).transform(dense).drop(arr)
 
 
 def _one_hot_at(slot_col: str):

@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from latewing.operators import features as fe
@@ -75,6 +76,18 @@ def test_vocabulary_cap_and_unseen(spark):
     assert sum(arrs[0]) == 0.0 and arrs[1][49] == 1.0 and arrs[2][0] == 1.0
 
 
+def test_encoded_vectors_are_sparse_and_equal_the_arrays(spark, monkeypatch):
+    df = spark.createDataFrame([(f"L{i % 30:02d}", float(i)) for i in range(90)], "c string, x double")
+    enc = fe.FlightEncoder(numericCols=["x"], categoricalCols=["c"]).fit(df)
+    rows = enc.transform(enc.with_feature_array(df, "plain")).select("x", "features", "plain").collect()
+    assert len(rows) == 90 and all(isinstance(r.features, SparseVector) for r in rows)
+    assert all(r.features.toArray().tolist() == r.plain for r in rows)
+    assert enc.transform(df.limit(0)).count() == 0
+    monkeypatch.setattr(fe, "MAX_BROADCAST_LEVELS", 5)
+    shuffled = enc.transform(df).select("x", "features").collect()
+    assert {r.x: r.features for r in shuffled} == {r.x: r.features for r in rows}
+
+
 def test_prune_chain_rule(spark):
     # a~b and b~c are above 0.9, a~c below: b and c are both dropped.
     rng = np.random.RandomState(0)
