@@ -129,3 +129,19 @@ def test_boosted_trees_keep_their_leaf_cap(spark):
             params = {**ml.BOOSTING_DEFAULT, "max_depth": depth, "max_leaf_nodes": leaves}
             used = ml.classifier("boosted_trees", params, 100).getMaxDepth()
             assert 2 ** used <= leaves and (used == depth or 2 ** (used + 1) > leaves)
+
+
+def test_pair_moments_copy_no_rows_and_keep_constants_undefined(spark, monkeypatch):
+    from latewing.operators import profile
+    monkeypatch.delattr(profile.F, "inline")  # would unfold each row into one per pair
+    rng = np.random.RandomState(1)
+    x, y = rng.normal(1e6, 1, 500), rng.normal(size=500)
+    rows = [(float(a), float(b) if i % 3 else None, 0.1 if i % 3 else 0.3, None) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "x double, y double, c double, empty double").repartition(5)
+    pairs = [("x", "y"), ("y", "c"), ("x", "empty")]
+    found = profile.pair_moments(df, pairs)
+    both = np.arange(500) % 3 != 0
+    assert found["x", "y"]["n"] == both.sum()
+    assert profile.pearson(found["x", "y"]) == pytest.approx(np.corrcoef(x[both], y[both])[0, 1])
+    assert found["y", "c"]["vy"] == 0.0 and profile.pearson(found["y", "c"]) is None
+    assert found["x", "empty"] == {"n": 0, "cov": None, "vx": None, "vy": None}
