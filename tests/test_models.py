@@ -145,3 +145,23 @@ def test_pair_moments_copy_no_rows_and_keep_constants_undefined(spark, monkeypat
     assert profile.pearson(found["x", "y"]) == pytest.approx(np.corrcoef(x[both], y[both])[0, 1])
     assert found["y", "c"]["vy"] == 0.0 and profile.pearson(found["y", "c"]) is None
     assert found["x", "empty"] == {"n": 0, "cov": None, "vx": None, "vy": None}
+
+
+def _search(spark, df, n_iter):
+    from latewing.operators import ranking
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    folds = ranking.fold_assignment(df, "is_delayed", ml.ROW_KEY, 5).localCheckpoint()
+    found = ml.random_search_cv(folds, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", n_iter=n_iter)
+    return folds, found, len(tracker.getJobIdsForGroup(None)) - before
+
+
+def test_logistic_search_shares_its_passes_and_scores_as_single_fits(spark):
+    df = _frame(spark, n=900)
+    _, _, few = _search(spark, df, 2)
+    folds, found, many = _search(spark, df, 12)
+    assert many <= few + 15
+    for r in found[:2]:
+        for k in range(3):
+            one = ml.fit_model(folds.where(f"fold != {k}"), ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", json.loads(r["params"]))
+            assert r["fold_f1"][k] == pytest.approx(ml.f1_at(ml.predict(one, folds.where(f"fold = {k}")), 0.5), abs=0.005)
