@@ -71,3 +71,17 @@ def test_gzip_csv_round_trip(spark, tmp_path):
     back = spark.read.option("header", "true").schema(df.schema).csv(path)
     assert sorted(back.collect()) == sorted(df.collect())
     assert any(p.name.endswith(".csv.gz") for p in (tmp_path / "out").iterdir())
+
+
+def test_numbering_lines_shuffles_none_of_them(spark, tmp_path):
+    from latewing.sources.flights import numbered_lines
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text("h\n1\n2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = numbered_lines(spark, str(tmp_path))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line_no for r in lines.collect()) == [1, 1, 2, 2, 3, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
