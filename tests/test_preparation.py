@@ -87,3 +87,12 @@ def test_reloaded_model_is_held_against_its_scores_before_saving(spark, tmp_path
     bundles.save_bundle(spark, str(tmp_path), "logistic", model, ["dep_hour"], ["OP_CARRIER"], {}, None, None, scored)
     loaded = bundles.load_bundle(spark, str(tmp_path), "logistic")
     assert bundles.reload_difference(spark, loaded) == pytest.approx(gap, abs=1e-15)
+
+
+def test_each_raw_value_is_parsed_once(spark):
+    from latewing.operators.clean import clean_flights
+    names = ["FL_DATE", "OP_CARRIER", "ORIGIN", "DEST", "CRS_DEP_TIME", "ARR_DELAY", "CANCELLED", "DIVERTED", "DISTANCE"]
+    raw = spark.range(1).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"),
+                                *[F.concat(F.lit(n), F.col("id")).alias(n) for n in names])
+    plan = clean_flights(raw.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(CRS_DEP_TIME") == 1 and plan.count("RLIKE(ARR_DELAY") == 1
