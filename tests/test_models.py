@@ -165,3 +165,15 @@ def test_logistic_search_shares_its_passes_and_scores_as_single_fits(spark):
         for k in range(3):
             one = ml.fit_model(folds.where(f"fold != {k}"), ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", json.loads(r["params"]))
             assert r["fold_f1"][k] == pytest.approx(ml.f1_at(ml.predict(one, folds.where(f"fold = {k}")), 0.5), abs=0.005)
+
+
+def test_encoding_builds_no_value_by_value_loop(spark):
+    rows = [("a", 1.0), ("b", 2.0), (None, 3.0)] * 9
+    df = spark.createDataFrame(rows, "c string, x double")
+    enc = fe.FlightEncoder(numericCols=["x"], categoricalCols=["c"]).fit(df)
+    unseen = spark.createDataFrame([("new", None), ("b", 2.0), (None, 3.0)], "c string, x double")
+    for out in (enc.transform(unseen), enc.with_feature_array(unseen)):
+        assert "lambdafunction" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.features for r in enc.with_feature_array(unseen).collect()] == [[0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0], [0.5, 0.0, 0.0, 1.0]]
+    assert [r.features.toArray().tolist() for r in enc.transform(unseen).collect()] == [
+        [0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0], [0.5, 0.0, 0.0, 1.0]]
