@@ -96,3 +96,12 @@ def test_each_raw_value_is_parsed_once(spark):
                                 *[F.concat(F.lit(n), F.col("id")).alias(n) for n in names])
     plan = clean_flights(raw.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(CRS_DEP_TIME") == 1 and plan.count("RLIKE(ARR_DELAY") == 1
+
+
+def test_training_rows_load_only_the_columns_that_are_used(spark, sf0001):
+    from latewing.plans import training
+    rows = training.training_rows(spark, sf0001)
+    train, _, _ = training.split_parts(rows, with_tune=True)
+    assert rows.inputFiles() and train.inputFiles()
+    plan = train.agg(F.sum("DISTANCE"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<DISTANCE:double,split:string>" in plan
