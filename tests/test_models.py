@@ -177,3 +177,4 @@ def test_encoding_builds_no_value_by_value_loop(spark):
     assert [r.features for r in enc.with_feature_array(unseen).collect()] == [[0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0], [0.5, 0.0, 0.0, 1.0]]
     assert [r.features.toArray().tolist() for r in enc.transform(unseen).collect()] == [
         [0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0], [0.5, 0.0, 0.0, 1.0]]
+    assert enc.transform(unseen).schema["features"].metadata == {"ml_attr": {"num_attrs": 4}}
