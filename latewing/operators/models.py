@@ -15,8 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier,
+)
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,7 @@ from latewing.operators import evaluate as ev
 from latewing.operators.features import (
     FlightEncoder, class_weights, prune_correlated, with_class_weights,
 )
-from latewing.operators.logistic_splits import Split, split_confusions
+from latewing.operators.logistic_splits import Split, coefficients, split_confusions
 from latewing.operators.nested_forests import nested_f1, shared_growths
 
 LABEL = "is_delayed"
@@ -94,9 +98,9 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
               seed: int = 42, early_stopping: bool = False, tol: float = 1e-9) -> PipelineModel:
     """Fit encoder and class-weighted classifier on ``train``.
 
-    ``tol`` is the logistic convergence tolerance: tight for models that are
-    kept, Spark's default for the many fits of a search, which only compare
-    F1 scores.
+    Logistic models are fitted by scaled steps that reach the minimum in a few
+    passes; Spark ML's own solver, which takes many more on one-hot inputs,
+    serves only rows of a single class.
 
     With ``early_stopping`` (boosting only) a seeded 12% of the rows is held
     out; growing numbers of rounds are fitted on the rest, the held-out loss
@@ -119,11 +123,25 @@ def fit_model(train: DataFrame, numeric: list[str], categorical: list[str], mode
     weights = class_weights(train)
     data = with_class_weights(train, weights)
     n = sum(v["n"] for v in weights.values())
+    if model == "logistic" and len(weights) == 2:
+        encoder = FlightEncoder(numericCols=numeric, categoricalCols=categorical).fit(train)
+        found = coefficients(train, LABEL, encoder, {c: v["weight"] for c, v in weights.items()}, float(params["C"]))
+        return PipelineModel([encoder, logistic_model(classifier(model, params, n, seed, tol), found)])
     pipe = Pipeline(stages=[FlightEncoder(numericCols=numeric, categoricalCols=categorical),
                             classifier(model, params, n, seed, tol)])
     return pipe.fit(data)
 
 
+def logistic_model(settings: LogisticRegression, found: np.ndarray) -> LogisticRegressionModel:
+    """The Spark ML model with these coefficients, the intercept first."""
+    context = SparkSession.active().sparkContext
+    settings._transfer_params_to_java()
+    fitted = context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        settings.uid, _py2java(context, DenseVector(found[1:])), float(found[0]))
+    settings._java_obj.copyValues(fitted, context._jvm.org.apache.spark.ml.param.ParamMap())
+    return settings._copyValues(LogisticRegressionModel(fitted))
+
+
 def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
     """The boosted model as it stood after its first ``rounds`` rounds."""
     context, fitted = SparkSession.active().sparkContext, model._java_obj

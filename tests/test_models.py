@@ -9,6 +9,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from latewing.operators import features as fe
+from latewing.operators import logistic_splits
 from latewing.operators import models as ml
 
 
@@ -52,6 +53,27 @@ def test_logistic_matches_newton_solve(spark):
     assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
 
 
+def test_logistic_reaches_the_minimum_for_rare_levels(spark):
+    # A few made-up carriers fly only once, so their coefficients hardly change the loss.
+    df = _frame(spark, 4000).withColumn("OP_CARRIER", F.when(F.col("line_no") < 12, F.concat(F.lit("rare"), "line_no"))
+                                        .otherwise(F.col("OP_CARRIER")))
+    model = ml.fit_model(df, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", {"C": 20.0})
+    pdf = model.stages[0].transform(fe.with_class_weights(df, fe.class_weights(df))).select(
+        "features", "is_delayed", "weight").toPandas()
+    w = _newton(np.vstack([v.toArray() for v in pdf["features"]]), pdf["is_delayed"].to_numpy(float),
+                pdf["weight"].to_numpy(float), 20.0)
+    got = np.concatenate([[model.stages[-1].intercept], model.stages[-1].coefficients.toArray()])
+    assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
+
+
+def test_logistic_passes_read_a_few_blocks_instead_of_rows(spark):
+    df = _frame(spark, 4000).coalesce(1)
+    stored = logistic_splits._stored(df.withColumn("part", F.lit(0)), "part", "is_delayed", ["dep_hour"],
+                                     {"OP_CARRIER": {"AA": 0, "DL": 1}})
+    blocks = stored.select(F.length("labels") / 4, F.length("numbers") / 8, F.length("levels") / 4).collect()
+    assert len(blocks) <= 4 and [sum(column) for column in zip(*blocks)] == [4000] * 3
+
+
 def test_pipeline_roundtrip_and_probabilities(spark, tmp_path):
     df = _frame(spark)
     model = ml.fit_model(df, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", {"C": 1.0})
