@@ -74,6 +74,19 @@ def test_logistic_passes_read_a_few_blocks_instead_of_rows(spark):
     assert len(blocks) <= 4 and [sum(column) for column in zip(*blocks)] == [4000] * 3
 
 
+def test_linear_factors_unpack_each_vector_once(spark):
+    df = _frame(spark)
+    model = ml.fit_model(df, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", {"C": 1.0})
+    found = model.stages[0].transform(df).select("features", ml.linear_factors_column(model, 2).alias("factors"))
+    assert found._jdf.queryExecution().analyzed().toString().count("UDF(features") == 1
+    names, coef = [name for _, name, _ in model.stages[0].slots()], model.stages[-1].coefficients.toArray()
+    for r in found.limit(20).collect():
+        parts = r.features.toArray() * coef
+        top = sorted(range(len(parts)), key=lambda i: (-abs(parts[i]), i))[:2]
+        assert [tuple(f) for f in r.factors] == [
+            (names[i], parts[i], "increases" if parts[i] > 0 else "decreases") for i in top]
+
+
 def test_pipeline_roundtrip_and_probabilities(spark, tmp_path):
     df = _frame(spark)
     model = ml.fit_model(df, ["dep_hour", "DISTANCE"], ["OP_CARRIER"], "logistic", {"C": 1.0})
