@@ -61,3 +61,12 @@ def test_apportion_largest_remainder():
     assert ranking.apportion({"a": 5, "b": 5}, 3) in ({"a": 2, "b": 1}, {"a": 1, "b": 2})
     assert ranking.apportion({"a": 7, "b": 3}, 5) == {"a": 4, "b": 1} or ranking.apportion({"a": 7, "b": 3}, 5) == {"a": 3, "b": 2}
     assert sum(ranking.apportion({"a": 11, "b": 29, "c": 60}, 37).values()) == 37
+
+
+def test_labels_of_distinct_rows_need_no_join_or_shuffle(spark):
+    df = spark.range(300_000).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"), (F.col("id") % 5 == 0).cast("int").alias("is_delayed"))
+    for labelled in (ranking.stratified_split(df, "is_delayed", ["source_file", "line_no"], 3),
+                     ranking.fold_assignment(df, "is_delayed", ["source_file", "line_no"], 3)):
+        plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+        assert not any(step in plan for step in ("Join", "Aggregate", "Repartition"))
+        assert labelled.select("line_no").distinct().count() == labelled.count() == 300_000
